@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import MONTH_ABBR, quarter_label
 from ..functions.text import cell_text, is_account_code, parse_amount, strip_ws
-from .layout import SHEET, detect_header_by_tokens, first_account_row, match_statement_sheets, sheets
+from .layout import (
+    LATEST_GRID_SQL,
+    SHEET,
+    SQL_WS,
+    detect_header_by_tokens,
+    first_account_row,
+    match_statement_sheets,
+    sheets,
+    sql_strip,
+)
 
 AMOUNT_COLS = [m.lower() for m in MONTH_ABBR] + ["total"]
 WIDE_COLUMNS = (
@@ -326,3 +335,76 @@ def reconcile_statements_to_ledger(fact: DataFrame, gl: DataFrame) -> DataFrame:
         (F.col("sheet_amount") - F.col("ledger_amount")).cast("decimal(29,2)").alias("difference"),
         "n_lost",
     )
+
+
+# DuckDB statements over a view ``sheet_cells``, stating the same results.
+def _sql_parse(x: str) -> str:
+    """DuckDB expression parsing accounting text ``x`` into decimal(18,2)."""
+    s = sql_strip(x)
+    body = sql_strip(f"regexp_replace({s}, '[(),]', '', 'g')")
+    num = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    sign = f"CASE WHEN starts_with({s}, '(') AND ends_with({s}, ')') THEN -1 ELSE 1 END"
+    return (
+        f"CASE WHEN {s} IN ('', '-') OR NOT regexp_full_match({body}, {num}) THEN NULL "
+        f"ELSE CAST(round(CAST(TRY_CAST({body} AS DOUBLE) AS DECIMAL(38,10)) * {sign}, 2) AS DECIMAL(18,2)) END"
+    )
+
+
+_STATEMENT_ROWS_SQL = "WITH " + LATEST_GRID_SQL + f""",
+st AS (
+  SELECT source, sheet,
+    upper(substr(regexp_extract(s, '(?i)^(actual|budget)', 1), 1, 1))
+      || lower(substr(regexp_extract(s, '(?i)^(actual|budget)', 1), 2)) AS scenario,
+    CAST(regexp_extract(s, '([0-9]{{4}})$', 1) AS INTEGER) AS year
+  FROM (SELECT DISTINCT source, sheet, {sql_strip('sheet')} AS s FROM g)
+  WHERE regexp_full_match(s, '(?i)(actual|budget){SQL_WS}+p&l{SQL_WS}+[0-9]{{4}}')
+),
+info AS (
+  SELECT g.source, g.sheet, max(len(g.cells)) AS width,
+    min(g.row_idx) FILTER (WHERE g.row_idx < 80 AND regexp_full_match({sql_strip('g.cells[1]')}, '[0-9]{{3,6}}')) AS start
+  FROM g JOIN st USING (source, sheet) GROUP BY g.source, g.sheet
+),
+r AS (
+  SELECT g.*, st.scenario, st.year, info.width
+  FROM g JOIN st USING (source, sheet) JOIN info USING (source, sheet)
+  WHERE info.width IN (14, 15) AND info.start IS NOT NULL AND g.row_idx >= info.start
+)
+"""
+
+FLAG_ACCOUNT_ROWS_SQL = "WITH " + LATEST_GRID_SQL + f""",
+st AS (
+  SELECT DISTINCT source, sheet FROM g
+  WHERE regexp_full_match({sql_strip('sheet')}, '(?i)(actual|budget){SQL_WS}+p&l{SQL_WS}+[0-9]{{4}}')
+)
+SELECT source, sheet, row_idx, {sql_strip("coalesce(cells[1], '')")} AS account,
+  regexp_full_match({sql_strip("coalesce(cells[1], '')")}, '[0-9]{{3,6}}') AS is_account_row
+FROM g JOIN st USING (source, sheet)
+"""
+
+CLEAN_AMOUNTS_SQL = _STATEMENT_ROWS_SQL + """,
+c AS (
+  SELECT source, sheet, row_idx, width, unnest(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec','Total']) AS "column",
+    unnest(cells[3:15]) AS raw
+  FROM r
+)
+SELECT source, sheet, row_idx, "column", raw, """ + _sql_parse("raw") + """ AS amount
+FROM c WHERE "column" <> 'Total' OR width = 15
+"""
+
+STATEMENTS_TO_FACT_SQL = _STATEMENT_ROWS_SQL + f""",
+a AS (
+  SELECT source, sheet, row_idx, scenario, year, {sql_strip("coalesce(cells[1], '')")} AS account,
+    cells[2] AS line_item,
+    unnest(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']) AS month,
+    unnest(range(1, 13)) AS month_number,
+    unnest(cells[3:14]) AS raw
+  FROM r WHERE regexp_full_match({sql_strip("coalesce(cells[1], '')")}, '[0-9]{{3,6}}')
+)
+SELECT source, sheet, row_idx, scenario, year, account, line_item, month, CAST(month_number AS INTEGER) AS month_number,
+  """ + _sql_parse("raw") + """ AS amount,
+  make_date(year, CAST(month_number AS INTEGER), 1) AS month_start_date,
+  CAST(last_day(make_date(year, CAST(month_number AS INTEGER), 1)) AS DATE) AS month_end_date,
+  'Q' || CAST((month_number + 2) // 3 AS VARCHAR) AS quarter,
+  strftime(make_date(year, CAST(month_number AS INTEGER), 1), '%Y-%m') AS year_month
+FROM a
+"""

@@ -362,3 +362,96 @@ def workbook_inspection(grid: DataFrame) -> DataFrame:
         F.col("row_number").alias("first_numeric_row_1"),
         F.col("header_row").alias("token_header_row"),
     )
+
+
+# DuckDB statements over a view ``sheet_cells``, stating the same results.
+LATEST_GRID_SQL = """
+g AS (
+  SELECT * FROM sheet_cells s
+  WHERE loaded_at = (SELECT max(loaded_at) FROM sheet_cells t WHERE t.source = s.source)
+)
+"""
+# White space as stripped from cells, in DuckDB's regular-expression dialect.
+SQL_WS = r"[\s\x{0B}\pZ\x{1C}-\x{1F}\x{85}]"
+
+
+def sql_strip(x: str) -> str:
+    """DuckDB expression stripping white space at both ends of ``x``."""
+    return f"regexp_replace({x}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+SHEET_INVENTORY_SQL = """
+SELECT source, loaded_at, sheet, CAST(min(sheet_idx) AS INTEGER) AS sheet_idx,
+  CAST(max(row_idx) + 1 AS INTEGER) AS n_rows, CAST(max(len(cells)) AS INTEGER) AS n_cols
+FROM sheet_cells GROUP BY source, loaded_at, sheet
+ORDER BY source, loaded_at, sheet_idx
+"""
+
+MATCH_STATEMENT_SHEETS_SQL = "WITH " + LATEST_GRID_SQL + f""",
+n AS (SELECT DISTINCT source, sheet, {sql_strip('sheet')} AS s FROM g)
+SELECT source, sheet,
+  upper(substr(regexp_extract(s, '(?i)^(actual|budget)', 1), 1, 1))
+    || lower(substr(regexp_extract(s, '(?i)^(actual|budget)', 1), 2)) AS scenario,
+  CAST(regexp_extract(s, '([0-9]{{4}})$', 1) AS INTEGER) AS year
+FROM n WHERE regexp_full_match(s, '(?i)(actual|budget){SQL_WS}+p&l{SQL_WS}+[0-9]{{4}}')
+"""
+
+CLASSIFY_SHEETS_SQL = "WITH " + LATEST_GRID_SQL + f"""
+SELECT DISTINCT source, sheet,
+  CASE WHEN sheet IN ('Actual_P_L_2021', 'Actual P&L 2021') THEN 'skipped'
+       WHEN contains(lower({sql_strip('sheet')}), 'actual') OR contains(lower({sql_strip('sheet')}), 'budget')
+         THEN 'statement'
+       ELSE 'structured' END AS sheet_class
+FROM g
+"""
+
+FIRST_ACCOUNT_ROW_SQL = "WITH " + LATEST_GRID_SQL + f"""
+SELECT source, sheet,
+  CAST(min(row_idx) FILTER (WHERE row_idx < 80 AND regexp_full_match({sql_strip('cells[1]')}, '[0-9]{{3,6}}')) AS INTEGER)
+    AS first_account_row
+FROM g GROUP BY source, sheet
+"""
+
+FIRST_NUMERIC_ROW_SQL = "WITH " + LATEST_GRID_SQL + f""",
+f AS (
+  SELECT source, sheet, min(row_idx) FILTER (WHERE row_idx < 60 AND regexp_full_match({sql_strip('cells[1]')},
+    '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS r
+  FROM g GROUP BY source, sheet
+)
+SELECT source, sheet, CAST(r AS INTEGER) AS row_index, CAST(r + 1 AS INTEGER) AS row_number FROM f
+"""
+
+BANNER_LINES_SQL = "WITH " + LATEST_GRID_SQL + f""",
+t AS (SELECT source, sheet, row_idx, {sql_strip('cells[1]')} AS line FROM g)
+SELECT source, sheet,
+  coalesce(list(line ORDER BY row_idx) FILTER (WHERE row_idx < 3 AND line <> ''), []) AS lines
+FROM t GROUP BY source, sheet
+"""
+
+_CELL_X = "coalesce(x, '')"
+_UPPER_CELLS = f"list_transform(cells, lambda x: upper({sql_strip(_CELL_X)}))"
+
+SCORE_HEADER_ROWS_SQL = "WITH " + LATEST_GRID_SQL + f""",
+u AS (SELECT source, sheet, row_idx, {_UPPER_CELLS} AS c FROM g WHERE row_idx < 60),
+s AS (
+  SELECT source, sheet, row_idx, CAST(
+    CASE WHEN list_contains(c, 'ACCOUNT') THEN 4 ELSE 0 END
+    + CASE WHEN len(list_filter(c, lambda x: replace(x, ' ', '') IN ('LINEITEM', 'LINEITEMS'))) > 0 THEN 4 ELSE 0 END
+    + len(list_filter(c, lambda x: x IN ('JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC')))
+    + CASE WHEN list_contains(c, 'TOTAL') THEN 2 ELSE 0 END AS INTEGER) AS score
+  FROM u
+)
+SELECT * FROM s WHERE score > 0
+"""
+
+DETECT_HEADER_BY_TOKENS_SQL = "WITH " + LATEST_GRID_SQL + """,
+h AS (
+  SELECT source, sheet, row_idx,
+    len(list_filter(['account','scenario','amount','month','monthend','monthenddate','date','year','quarter',
+                     'department','product','entity'],
+        lambda t: len(list_filter(cells, lambda c: coalesce(contains(lower(c), t), false))) > 0)) AS hits
+  FROM g
+)
+SELECT source, sheet, CAST(coalesce(min(row_idx) FILTER (WHERE row_idx < 30 AND hits >= 2), 0) AS INTEGER) AS header_row
+FROM h GROUP BY source, sheet
+"""
