@@ -455,3 +455,79 @@ h AS (
 SELECT source, sheet, CAST(coalesce(min(row_idx) FILTER (WHERE row_idx < 30 AND hits >= 2), 0) AS INTEGER) AS header_row
 FROM h GROUP BY source, sheet
 """
+
+
+def workbook_audit(grid: DataFrame) -> DataFrame:
+    """One nested audit record per sheet: raw shape, detected header with its
+    candidates, extracted shape and columns, month columns, removed blank
+    columns, row-type counts of the promoted table and a per-column profile.
+
+    Every part is a per-sheet aggregate; they meet in left joins on the sheet
+    key, so sheets without a header keep empty derived fields.
+    """
+    from .clean import is_section_label, is_subtotal_label
+
+    headers = detect_header_row(grid)
+    raw = sheets(grid)
+    cells = promote_header(grid, headers)
+    extracted = cells.groupBy(*SHEET).agg(
+        F.count_distinct("row_idx").cast("int").alias("x_rows"),
+        F.count_distinct("col_idx").cast("int").alias("x_cols"),
+    )
+    roles = detect_column_roles(grid, headers)
+    blanks = blank_columns(grid, headers).groupBy(*SHEET).agg(
+        F.sort_array(F.collect_list(F.struct("col_idx", "column_name"))).alias("b")
+    )
+    # Row types need both an account and a line-item column in the promoted table.
+    cols = header_columns(grid, headers).join(roles.select(*SHEET, "account_column", "line_column"), SHEET)
+    first_idx = cols.groupBy(*SHEET).agg(
+        F.min(F.when(F.col("column_name") == F.col("account_column"), F.col("col_idx"))).alias("a_idx"),
+        F.min(F.when(F.col("column_name") == F.col("line_column"), F.col("col_idx"))).alias("l_idx"),
+    ).where(F.col("a_idx").isNotNull() & F.col("l_idx").isNotNull())
+    per_row = cells.join(first_idx, SHEET).groupBy(*SHEET, "row_idx").agg(
+        F.max(F.when(F.col("col_idx") == F.col("a_idx"), F.col("value"))).alias("acct"),
+        F.max(F.when(F.col("col_idx") == F.col("l_idx"), F.col("value"))).alias("label"),
+    )
+    label = cell_text(F.col("label"))
+    is_acct = is_account_code(F.col("acct"))
+    types = per_row.groupBy(*SHEET).agg(
+        F.map_from_arrays(
+            F.array(*[F.lit(k) for k in ["rows_total", "rows_account", "rows_section", "rows_subtotal", "rows_other_nonaccount"]]),
+            F.array(
+                F.count(F.lit(1)),
+                F.count_if(is_acct),
+                F.count_if(~is_acct & is_section_label(label)),
+                F.count_if(~is_acct & is_subtotal_label(label)),
+                F.count_if(~is_acct),
+            ),
+        ).alias("pnl_row_type_counts")
+    )
+    prof = profile_columns(grid, headers=headers).groupBy(*SHEET).agg(
+        F.sort_array(
+            F.collect_list(F.struct("col_idx", "column_name", "null_fraction", "distinct_count", "examples"))
+        ).alias("profile")
+    )
+    out = (
+        raw.join(headers, SHEET, "left")
+        .join(extracted, SHEET, "left")
+        .join(roles, SHEET, "left")
+        .join(blanks, SHEET, "left")
+        .join(types, SHEET, "left")
+        .join(prof, SHEET, "left")
+    )
+    return out.select(
+        *SHEET,
+        "sheet_idx",
+        F.struct(F.col("n_rows").alias("rows"), F.col("width").alias("cols")).alias("raw_shape"),
+        F.col("header_row").alias("detected_header_row"),
+        F.struct("header_score", "candidates").alias("header_debug"),
+        F.when(
+            F.col("header_row").isNotNull(),
+            F.struct(F.coalesce("x_rows", F.lit(0)).alias("rows"), F.coalesce("x_cols", F.lit(0)).alias("cols")),
+        ).alias("extracted_shape"),
+        "columns",
+        "month_columns",
+        F.transform("b", lambda x: x["column_name"]).alias("blank_columns_removed"),
+        "pnl_row_type_counts",
+        "profile",
+    )

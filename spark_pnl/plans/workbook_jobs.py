@@ -178,3 +178,13 @@ def reconcile_statements_to_ledger(spark: SparkSession, base: str) -> DataFrame:
     grid = current_grid(spark, base)
     fact = clean.statements_to_fact(clean.clean_statements(grid))
     return clean.reconcile_statements_to_ledger(fact, gl_postings(spark, base))
+
+
+def workbook_audit(spark: SparkSession, base: str) -> DataFrame:
+    """One nested audit record per sheet of the current workbooks."""
+    return layout.workbook_audit(current_grid(spark, base))
+
+
+def export_audit_json(audit: DataFrame, out_dir: str) -> None:
+    """Write audit records as JSON lines, keeping NULL fields visible."""
+    audit.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
