@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from ..functions.periods import MONTH_ABBR, quarter_label
 from ..functions.text import cell_text, is_account_code, parse_amount, strip_ws
 from .layout import (
+    ACCOUNT_SEARCH_ROWS,
     LATEST_GRID_SQL,
     SHEET,
     SQL_WS,
     detect_header_by_tokens,
-    first_account_row,
-    match_statement_sheets,
-    sheets,
+    is_statement_name,
     sql_strip,
+    statement_name_parts,
 )
 
 AMOUNT_COLS = [m.lower() for m in MONTH_ABBR] + ["total"]
@@ -31,19 +31,24 @@ WIDE_COLUMNS = (
 
 
 def statement_sheet_info(grid: DataFrame) -> DataFrame:
-    """Per statement sheet: scenario, year, width, raw rows and data start."""
-    return (
-        match_statement_sheets(grid)
-        .join(sheets(grid), SHEET)
-        .join(first_account_row(grid), SHEET, "left")
+    """Per statement sheet: scenario, year, position, width, raw rows and data
+    start, all from ONE aggregation over the rows of statement-named sheets."""
+    hit = F.when(
+        (F.col("row_idx") < ACCOUNT_SEARCH_ROWS) & is_account_code(F.get(F.col("cells"), 0)), F.col("row_idx")
+    )
+    facts = grid.where(is_statement_name()).groupBy(*SHEET).agg(
+        F.min("sheet_idx").alias("sheet_idx"),
+        F.max(F.size("cells")).cast("int").alias("width"),
+        (F.max("row_idx") + 1).cast("int").alias("n_rows"),
+        F.min(hit).cast("int").alias("first_account_row"),
     )
+    return facts.select(*SHEET, *statement_name_parts(), "sheet_idx", "width", "n_rows", "first_account_row")
 
 
 def flag_account_rows(grid: DataFrame) -> DataFrame:
     """Every row of statement sheets with its stripped account cell and whether it
     carries an account code (3 to 6 ASCII digits)."""
-    st = match_statement_sheets(grid).select(*SHEET)
-    rows = grid.join(st, SHEET, "left_semi")
+    rows = grid.where(is_statement_name())
     acct = cell_text(F.get(F.col("cells"), 0))
     return rows.select(*SHEET, "row_idx", acct.alias("account"), is_account_code(acct).alias("is_account_row"))
 

@@ -75,17 +75,26 @@ def sheets(grid: DataFrame) -> DataFrame:
     )
 
 
+def is_statement_name(sheet_col: Column | str = "sheet") -> Column:
+    """The stripped name is Actual or Budget, white space, 'P&L', white space and
+    exactly four digits, in any case and with nothing around it."""
+    return strip_ws(sheet_col).rlike(STATEMENT_NAME)
+
+
+def statement_name_parts(sheet_col: Column | str = "sheet") -> list[Column]:
+    """Title-case scenario and integer year of a statement sheet name."""
+    name = strip_ws(sheet_col)
+    return [
+        F.initcap(F.lower(F.regexp_extract(name, STATEMENT_NAME, 1))).alias("scenario"),
+        F.regexp_extract(name, STATEMENT_NAME, 2).cast("int").alias("year"),
+    ]
+
+
 def match_statement_sheets(grid: DataFrame) -> DataFrame:
     """Statement sheets by name ('Actual P&L 2024', any case and inner white
     space) with their title-case scenario and year."""
-    names = grid.select(*SHEET).distinct()
-    name = strip_ws("sheet")
-    m = names.where(name.rlike(STATEMENT_NAME))
-    return m.select(
-        *SHEET,
-        F.initcap(F.lower(F.regexp_extract(name, STATEMENT_NAME, 1))).alias("scenario"),
-        F.regexp_extract(name, STATEMENT_NAME, 2).cast("int").alias("year"),
-    )
+    names = grid.where(is_statement_name()).select(*SHEET).distinct()
+    return names.select(*SHEET, *statement_name_parts())
 
 
 def require_statement_sheets(matched: DataFrame) -> DataFrame:
@@ -327,8 +336,7 @@ def positional_names(width: Column) -> Column:
 
 def infer_positional_columns(grid: DataFrame) -> DataFrame:
     """Column names of statement sheets from their width (15, 14 or other)."""
-    st = match_statement_sheets(grid).select(*SHEET)
-    w = sheets(grid).join(st, SHEET, "left_semi")
+    w = grid.where(is_statement_name()).groupBy(*SHEET).agg(F.max(F.size("cells")).cast("int").alias("width"))
     width = F.col("width")
     return w.select(
         *SHEET,
