@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean, kpis, layout
+from ..session import new_run_dir
 from ..sources.tables import gl_postings, sheet_cells
 
 
@@ -185,6 +186,20 @@ def workbook_audit(spark: SparkSession, base: str) -> DataFrame:
     return layout.workbook_audit(current_grid(spark, base))
 
 
-def export_audit_json(audit: DataFrame, out_dir: str) -> None:
+def write_audit_json(audit: DataFrame, out_dir: str) -> None:
     """Write audit records as JSON lines, keeping NULL fields visible."""
     audit.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
+
+
+def export_audit_json(spark: SparkSession, base: str) -> DataFrame:
+    """Write the audit records of the current workbooks as JSON lines under the
+    shared working folder and return them as read back from the files."""
+    audit = layout.workbook_audit(current_grid(spark, base))
+    out = new_run_dir(spark, "audit-json")
+    write_audit_json(audit, out)
+    return spark.read.schema(audit.schema).json(out)
+
+
+def statement_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Statement sheets that cannot be cleaned, with their error note."""
+    return clean.statement_errors(current_grid(spark, base))
