@@ -10,12 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: ASCII blanks and controls, the
-# Unicode separators (no-break space, em space, ideographic space, ...), the
-# information separators 0x1C-0x1F and NEL.
+# information separators 0x1C-0x1F, NEL, and the Unicode space separators
+# (no-break space, en/em spaces, ideographic space, ...).
+WS_CHARS = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+              *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+# The same set as a regular-expression class, for patterns around white space.
 WS_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 
-_STRIP_PATTERN = rf"^{WS_CLASS}+|{WS_CLASS}+\z"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, newlines, no-break spaces) at both ends."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def cell_text(c: Column | str) -> Column:
@@ -51,6 +55,10 @@ def is_number_text(c: Column | str) -> Column:
     return F.coalesce(strip_ws(_col(c)).rlike(NUMBER_PATTERN), F.lit(False))
 
 
+# Characters a plain decimal or exponent number may use (ASCII only).
+NUMBER_CHARS = "0123456789+-.eE"
+
+
 def parse_amount(c: Column | str) -> Column:
     """Parse accounting text into ``decimal(18,2)``; lost or junk cells give NULL.
 
@@ -58,15 +66,18 @@ def parse_amount(c: Column | str) -> Column:
     stripped text both starts with '(' and ends with ')'. Blank, '-', 'n/a',
     '#REF!', 'nan', 'inf' and '1_000' give NULL; nothing is imputed as 0.
     Values are parsed exactly as decimals and rounded half up to 2 places.
+
+    The text must hold only ASCII number characters (checked with ``translate``)
+    and parse as a decimal (``try_cast``); both are native expressions, so a
+    wide row of cells stays in generated code.
     """
     s = strip_ws(_col(c))
     parens = s.startswith("(") & s.endswith(")")
-    body = strip_ws(F.regexp_replace(s, r"[(),]", ""))
-    num =F.when(body.rlike(NUMBER_PATTERN), body.try_cast("decimal(38,10)"))
-    signed = F.when(parens, -num).otherwise(num)
-    return F.when((s == "") | (s == "-"), F.lit(None)).otherwise(
-        F.round(signed, 2).try_cast("decimal(18,2)")
-    )
+    body = strip_ws(F.translate(s, "(),", ""))
+    ascii_number = F.translate(body, NUMBER_CHARS, "") == ""
+    num = F.when(ascii_number, body.try_cast("decimal(38,10)"))
+    signed = F.when(parens, F.negative(num)).otherwise(num)
+    return F.when(s.isin("", "-"), F.lit(None)).otherwise(F.round(signed, 2).try_cast("decimal(18,2)"))
 
 
 def slug(c: Column | str) -> Column:

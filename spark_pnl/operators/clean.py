@@ -80,7 +80,7 @@ def clean_statements(grid: DataFrame) -> DataFrame:
     amounts parsed, account flagged, scenario and year added; labels keep their
     indentation. Sheets without an account row give no rows (see
     :func:`statement_errors`)."""
-    rows = _data_rows(grid).where(F.exists("cells", lambda x: x.isNotNull()))
+    rows = _data_rows(grid).where((F.size(F.array_compact("cells")) > 0))
     acct = cell_text(F.get(F.col("cells"), 0))
     amounts = [parse_amount(F.get(F.col("cells"), i + 2)).alias(c) for i, c in enumerate(AMOUNT_COLS[:12])]
     total = F.when(F.col("width") == 15, parse_amount(F.get(F.col("cells"), 14))).alias("total")
@@ -284,7 +284,7 @@ def scan_table(grid: DataFrame, sheet_name: str = "sales extract") -> DataFrame:
         *SHEET, F.transform("cells", lambda x: F.lower(cell_text(x))).alias("names")
     )
     rows = target.join(hdr, SHEET).where(
-        (F.col("row_idx") > F.col("header_row")) & F.exists("cells", lambda x: x.isNotNull())
+        (F.col("row_idx") > F.col("header_row")) & (F.size(F.array_compact("cells")) > 0)
     ).join(header_cells, SHEET)
 
     def cell(name: str) -> Column:

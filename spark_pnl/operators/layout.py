@@ -122,14 +122,36 @@ def classify_sheets(grid: DataFrame) -> DataFrame:
 # --- header rows --------------------------------------------------------------
 
 
+# Cells of a row joined into one string with a separator no cell contains, so
+# per-cell tests become anchored regular expressions over one value (native
+# code) instead of lambdas over the array (interpreted).
+_SEP = "\u0000"
+_CELL_START = r"(?:^|\x{0})"
+_CELL_END = r"(?=\x{0}|\z)"
+
+
+def joined_cells(cells: Column) -> Column:
+    """The row's cells joined by a separator (NULL cells hold nothing)."""
+    return F.concat_ws(_SEP, cells)
+
+
+def _whole_cell(body: str) -> str:
+    """Regex matching one whole cell, surrounding white space allowed."""
+    return f"{_CELL_START}{WS_CLASS}*(?:{body}){WS_CLASS}*{_CELL_END}"
+
+
+_LINE_ITEM = " *".join("LINEITEM") + " *(?:S *)?"
+
+
 def header_score(cells: Column) -> Column:
-    """Header likeness of a row: 4 for ACCOUNT, 4 for LINE ITEM(S), 1 per month
-    name, 2 for TOTAL; a full statement header scores 22."""
-    up = F.transform(cells, lambda x: F.upper(cell_text(x)))
-    account = F.exists(up, lambda x: x == "ACCOUNT")
-    line = F.exists(up, lambda x: F.replace(x, F.lit(" "), F.lit("")).isin("LINEITEM", "LINEITEMS"))
-    months = F.size(F.filter(up, lambda x: x.isin(MONTHS_UPPER)))
-    total = F.exists(up, lambda x: x == "TOTAL")
+    """Header likeness of a row: 4 for ACCOUNT, 4 for LINE ITEM(S) (spaces
+    ignored), 1 per month name, 2 for TOTAL, each on stripped, upper-cased
+    cells; a full statement header scores 22."""
+    up = F.upper(joined_cells(cells))
+    account = up.rlike(_whole_cell("ACCOUNT"))
+    line = up.rlike(_whole_cell(_LINE_ITEM))
+    months = F.regexp_count(up, F.lit(_whole_cell("|".join(MONTHS_UPPER))))
+    total = up.rlike(_whole_cell("TOTAL"))
     return (
         F.when(account, 4).otherwise(0) + F.when(line, 4).otherwise(0) + months + F.when(total, 2).otherwise(0)
     ).cast("int")
@@ -151,35 +173,36 @@ def detect_header_row(grid: DataFrame, min_score: int = 1) -> DataFrame:
     """Each sheet's best header row (highest score, then earliest) with the top
     ten candidates for review; NULL and an empty list when none reaches ``min_score``.
 
-    Candidates come only from the first 60 rows, so the per-sheet list is bounded.
+    One aggregation over the grid gives every sheet its row, candidates or not;
+    candidates come only from the first 60 rows, so each sheet's list is bounded.
     """
-    cand = grid.where(F.col("row_idx") < HEADER_SEARCH_ROWS).select(
-        *SHEET, "row_idx", header_score(F.col("cells")).alias("score"), _preview(F.col("cells")).alias("preview")
-    ).where((F.col("score") > 0) & (F.col("score") >= min_score))
-    ranked = cand.groupBy(*SHEET).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), "row_idx", "score", "preview"))).alias("c")
+    score = header_score(F.col("cells"))
+    is_cand = (F.col("row_idx") < HEADER_SEARCH_ROWS) & (score > 0) & (score >= min_score)
+    cand = F.when(
+        is_cand,
+        F.struct((-score).alias("neg"), F.col("row_idx"), score.alias("score"), _preview(F.col("cells")).alias("preview")),
     )
-    top = ranked.select(
+    ranked = grid.groupBy(*SHEET).agg(F.sort_array(F.collect_list(cand)).alias("c"))
+    return ranked.select(
         *SHEET,
-        F.col("c")[0]["row_idx"].alias("header_row"),
-        F.col("c")[0]["score"].alias("header_score"),
+        F.get(F.col("c"), 0)["row_idx"].alias("header_row"),
+        F.get(F.col("c"), 0)["score"].alias("header_score"),
         F.transform(
             F.slice("c", 1, TOP_CANDIDATES),
             lambda x: F.struct(x["row_idx"].alias("row_idx"), x["score"].alias("score"), x["preview"].alias("preview")),
         ).alias("candidates"),
     )
-    all_sheets = grid.select(*SHEET).distinct()
-    empty = F.array().cast("array<struct<row_idx:int,score:int,preview:array<string>>>")
-    return all_sheets.join(top, SHEET, "left").select(
-        *SHEET, "header_row", "header_score", F.coalesce(F.col("candidates"), empty).alias("candidates")
-    )
 
 
 def token_hits(cells: Column) -> Column:
-    """Number of expected column tokens found as substrings of a row's cells."""
-    low = F.transform(cells, lambda x: F.lower(x))
-    toks = F.array(*[F.lit(t) for t in HEADER_TOKENS])
-    return F.size(F.filter(toks, lambda t: F.exists(low, lambda c: F.coalesce(c.contains(t), F.lit(False)))))
+    """Number of expected column tokens found as substrings of a row's cells
+    (a token never spans two cells: the separator is in no token)."""
+    low = F.lower(joined_cells(cells))
+    hits = None
+    for t in HEADER_TOKENS:
+        h = F.when(F.instr(low, t) > 0, 1).otherwise(0)
+        hits = h if hits is None else hits + h
+    return hits
 
 
 def detect_header_by_tokens(grid: DataFrame) -> DataFrame:
@@ -225,22 +248,42 @@ def banner_lines(grid: DataFrame) -> DataFrame:
 # --- header promotion ---------------------------------------------------------
 
 
-def _cells_long(rows: DataFrame) -> DataFrame:
-    return rows.select(*SHEET, "row_idx", F.posexplode("cells").alias("col_idx", "value"))
+def _header_sheet_cells(grid: DataFrame, headers: DataFrame) -> DataFrame:
+    """Long cells of sheets with a detected header: one row per cell with its
+    position, the sheet's header row and whether its row is kept (below the
+    header, with at least one non-NULL cell). The per-sheet header table is
+    small; it meets the rows in one join."""
+    h = headers.where(F.col("header_row").isNotNull()).select(*SHEET, "header_row")
+    rows = grid.join(h, SHEET).select(
+        *SHEET,
+        "row_idx",
+        "header_row",
+        ((F.col("row_idx") > F.col("header_row")) & (F.size(F.array_compact("cells")) > 0)).alias("kept"),
+        "cells",
+    )
+    return rows.select(
+        *SHEET, "row_idx", "header_row", "kept", F.posexplode("cells").alias("col_idx", "value")
+    ).withColumn("col_idx", F.col("col_idx").cast("int"))
+
+
+def _column_facts(cells: DataFrame) -> DataFrame:
+    """Per column of a header sheet: blank (every cell NULL or white space, header
+    and banner rows included) and its name (the stripped header cell)."""
+    blank = F.coalesce(strip_ws("value") == "", F.lit(True))
+    return cells.groupBy(*SHEET, "col_idx").agg(
+        F.bool_and(blank).alias("blank"),
+        F.max(F.when(F.col("row_idx") == F.col("header_row"), cell_text("value"))).alias("column_name"),
+    )
 
 
 def blank_columns(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Columns wholly NULL or white space (a mix of both is blank too), by position
     over all rows of sheets with a detected header, named Column1, Column2, ..."""
     headers = headers if headers is not None else detect_header_row(grid)
-    with_header = headers.where(F.col("header_row").isNotNull()).select(*SHEET)
-    rows = grid.join(with_header, SHEET, "left_semi")
-    cells = _cells_long(rows)
-    blank = F.coalesce(strip_ws("value") == "", F.lit(True))
-    cols = cells.groupBy(*SHEET, "col_idx").agg(F.bool_and(blank).alias("blank"))
-    return cols.where("blank").select(
+    facts = _column_facts(_header_sheet_cells(grid, headers))
+    return facts.where("blank").select(
         *SHEET,
-        F.col("col_idx").cast("int").alias("col_idx"),
+        "col_idx",
         F.concat(F.lit("Column"), (F.col("col_idx") + 1).cast("string")).alias("column_name"),
     )
 
@@ -249,25 +292,21 @@ def header_columns(grid: DataFrame, headers: DataFrame | None = None) -> DataFra
     """Kept columns of sheets with a header: (col_idx, stripped header name), blank
     columns removed. Names may repeat or be empty; col_idx identifies a column."""
     headers = headers if headers is not None else detect_header_row(grid)
-    h = headers.where(F.col("header_row").isNotNull()).select(*SHEET, F.col("header_row").alias("row_idx"))
-    header_rows = grid.join(h, SHEET + ["row_idx"], "left_semi")
-    names = header_rows.select(*SHEET, F.posexplode("cells").alias("col_idx", "name")).select(
-        *SHEET, F.col("col_idx").cast("int").alias("col_idx"), cell_text("name").alias("column_name")
-    )
-    return names.join(blank_columns(grid, headers).select(*SHEET, "col_idx"), SHEET + ["col_idx"], "left_anti")
+    facts = _column_facts(_header_sheet_cells(grid, headers))
+    return facts.where(~F.col("blank")).select(*SHEET, "col_idx", F.coalesce("column_name", F.lit("")).alias("column_name"))
 
 
 def promote_header(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Long table of promoted sheets: rows below the header with at least one
     non-NULL cell, blank columns dropped, one row per kept row and column."""
     headers = headers if headers is not None else detect_header_row(grid)
-    h = headers.where(F.col("header_row").isNotNull()).select(*SHEET, "header_row")
-    rows = grid.join(h, SHEET).where(
-        (F.col("row_idx") > F.col("header_row")) & F.exists("cells", lambda x: x.isNotNull())
+    cells = _header_sheet_cells(grid, headers)
+    cols = _column_facts(cells).where(~F.col("blank")).select(
+        *SHEET, "col_idx", F.coalesce("column_name", F.lit("")).alias("column_name")
+    )
+    return cells.where("kept").join(cols, SHEET + ["col_idx"]).select(
+        *SHEET, "row_idx", "col_idx", "column_name", "value"
     )
-    cells = _cells_long(rows).withColumn("col_idx", F.col("col_idx").cast("int"))
-    cols = header_columns(grid, headers)
-    return cells.join(cols, SHEET + ["col_idx"]).select(*SHEET, "row_idx", "col_idx", "column_name", "value")
 
 
 def detect_column_roles(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:

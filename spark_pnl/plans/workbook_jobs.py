@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean, kpis, layout
-from ..session import new_run_dir
+from ..session import new_run_dir, staged
 from ..sources.tables import gl_postings, sheet_cells
 
 
-def current_grid(spark: SparkSession, base: str) -> DataFrame:
-    """The grid of each source's latest workbook version."""
-    return layout.latest_versions(sheet_cells(spark, base))
+def current_grid(spark: SparkSession, base: str, stage: bool = False) -> DataFrame:
+    """The grid of each source's latest workbook version; ``stage`` writes it
+    once to the shared working folder for jobs that read it many times."""
+    grid = layout.latest_versions(sheet_cells(spark, base))
+    return staged(grid, "current-grid") if stage else grid
+
+
+def _promoted_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Staged current grid and staged per-sheet header table."""
+    grid = current_grid(spark, base)
+    return grid, staged(layout.detect_header_row(grid), "sheet-headers")
 
 
 def sheet_inventory(spark: SparkSession, base: str) -> DataFrame:
@@ -64,17 +72,20 @@ def banner_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def blank_columns(spark: SparkSession, base: str) -> DataFrame:
     """Wholly empty columns of sheets with a detected header."""
-    return layout.blank_columns(current_grid(spark, base))
+    grid, headers = _promoted_inputs(spark, base)
+    return layout.blank_columns(grid, headers)
 
 
 def promote_header(spark: SparkSession, base: str) -> DataFrame:
     """Sheets with a header as long (row, column, name, value) tables."""
-    return layout.promote_header(current_grid(spark, base))
+    grid, headers = _promoted_inputs(spark, base)
+    return layout.promote_header(grid, headers)
 
 
 def detect_column_roles(spark: SparkSession, base: str) -> DataFrame:
     """Month, account and line-item columns of promoted sheets."""
-    return layout.detect_column_roles(current_grid(spark, base))
+    grid, headers = _promoted_inputs(spark, base)
+    return layout.detect_column_roles(grid, headers)
 
 
 def infer_positional_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -84,12 +95,14 @@ def infer_positional_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:
     """Exact profile of every promoted column."""
-    return layout.profile_columns(current_grid(spark, base))
+    grid, headers = _promoted_inputs(spark, base)
+    return layout.profile_columns(grid, headers=headers)
 
 
 def approx_profile_columns(spark: SparkSession, base: str) -> DataFrame:
     """Profile of every promoted column with an approximate distinct count."""
-    return layout.profile_columns(current_grid(spark, base), approximate=True)
+    grid, headers = _promoted_inputs(spark, base)
+    return layout.profile_columns(grid, approximate=True, headers=headers)
 
 
 def preview_rows(spark: SparkSession, base: str) -> DataFrame:

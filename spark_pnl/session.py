@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # shuffled sides, skew splitting, partition coalescing), UTC and ANSI mode.
@@ -57,3 +57,18 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique sub-folder of :func:`work_dir` for one run of one job."""
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh folder of the shared working
+    folder and return it read back.
+
+    Multi-step jobs use this for inputs they read many times (the current
+    workbook grid, per-sheet header tables): the plan then scans compact
+    columnar files instead of recomputing the input's whole lineage at every
+    use, and a lost executor recomputes from the staged files.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
