@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import CALENDAR_END, CALENDAR_START, build_calendar
@@ -128,24 +128,25 @@ def validate_reference_tables(
     """Repeated dimension keys and empty or overlapping rate periods: each would
     silently multiply or drop money in the posting joins. Clean tables give no rows."""
 
-    def dups(df: DataFrame, table: str, column: str, expr=None) -> DataFrame:
-        key = (expr if expr is not None else F.col(column)).cast("string").alias("key")
-        return (
-            df.groupBy(key).count().where("count > 1").select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "key",
-                F.lit("duplicate key").alias("problem"),
-            )
+    def keys(df: DataFrame, table: str, columns: dict[str, Column]) -> DataFrame:
+        pairs = F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), e.cast("string").alias("key")) for c, e in columns.items()])
         )
-
-    checks = [
-        dups(accounts, "accounts", "account_code"),
-        dups(products, "products", "product_key"),
-        dups(products, "products", "product", F.lower(strip_ws(F.col("product")))),
-        dups(entities, "entities", "entity_key"),
-        dups(entities, "entities", "entity_code"),
-        dups(cost_centers, "cost_centers", "cost_center_key"),
-        dups(cost_centers, "cost_centers", "cost_center"),
-    ]
+        return df.select(F.lit(table).alias("table_name"), pairs)
+
+    # Every key column of every dimension in one stream, counted by ONE aggregation.
+    all_keys = (
+        keys(accounts, "accounts", {"account_code": F.col("account_code")})
+        .unionByName(keys(products, "products", {
+            "product_key": F.col("product_key"), "product": F.lower(strip_ws(F.col("product")))}))
+        .unionByName(keys(entities, "entities", {
+            "entity_key": F.col("entity_key"), "entity_code": F.col("entity_code")}))
+        .unionByName(keys(cost_centers, "cost_centers", {
+            "cost_center_key": F.col("cost_center_key"), "cost_center": F.col("cost_center")}))
+    )
+    duplicates = all_keys.groupBy("table_name", "column_name", "key").count().where("count > 1").select(
+        "table_name", "column_name", "key", F.lit("duplicate key").alias("problem")
+    )
     r = driver_rates
     empty = r.where(F.col("valid_from") > F.col("valid_to")).select(
         F.lit("driver_rates").alias("table_name"), F.lit("rate_id").alias("column_name"),
@@ -167,8 +168,8 @@ def validate_reference_tables(
         F.concat_ws("/", F.col("a.rate_id").cast("string"), F.col("b.rate_id").cast("string")).alias("key"),
         F.lit("overlapping period").alias("problem"),
     )
-    out = checks[0]
-    for c in checks[1:] + [empty, overlap]:
+    out = duplicates
+    for c in [empty, overlap]:
         out = out.unionByName(c)
     return out
 
