@@ -578,3 +578,29 @@ def workbook_audit(grid: DataFrame) -> DataFrame:
         "pnl_row_type_counts",
         "profile",
     )
+
+
+def preview_window(grid: DataFrame, starts: DataFrame, n_rows: int = 5, n_cols: int = 8) -> DataFrame:
+    """``n_rows`` rows from each sheet's ``start_row`` (a per-sheet table), first
+    ``n_cols`` cells of each, with the offset of the row inside the window.
+    Per sheet, never a global limit: every sheet with a start contributes."""
+    s = starts.where(F.col("start_row").isNotNull()).select(*SHEET, "start_row")
+    rows = grid.join(s, SHEET).where(
+        (F.col("row_idx") >= F.col("start_row")) & (F.col("row_idx") < F.col("start_row") + n_rows)
+    )
+    return rows.select(
+        *SHEET, "row_idx", (F.col("row_idx") - F.col("start_row")).cast("int").alias("offset"),
+        F.slice("cells", 1, n_cols).alias("cells"),
+    )
+
+
+def preview_data_start(grid: DataFrame, n_rows: int = 5, n_cols: int = 8) -> DataFrame:
+    """A 5 x 8 window of cells from each sheet's first account row."""
+    starts = first_account_row(grid).withColumnRenamed("first_account_row", "start_row")
+    return preview_window(grid, starts, n_rows, n_cols)
+
+
+def preview_under_header(grid: DataFrame, n_rows: int = 5, n_cols: int = 8) -> DataFrame:
+    """The rows right under each tidy table's token-detected header row."""
+    starts = detect_header_by_tokens(grid).select(*SHEET, (F.col("header_row") + 1).alias("start_row"))
+    return preview_window(grid, starts, n_rows, n_cols)

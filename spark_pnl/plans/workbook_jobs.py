@@ -216,3 +216,13 @@ def export_audit_json(spark: SparkSession, base: str) -> DataFrame:
 def statement_errors(spark: SparkSession, base: str) -> DataFrame:
     """Statement sheets that cannot be cleaned, with their error note."""
     return clean.statement_errors(current_grid(spark, base))
+
+
+def preview_data_start(spark: SparkSession, base: str) -> DataFrame:
+    """A 5 x 8 window of cells from each sheet's data start, for review."""
+    return layout.preview_data_start(current_grid(spark, base))
+
+
+def preview_under_header(spark: SparkSession, base: str) -> DataFrame:
+    """The five rows under each tidy table's header, for review."""
+    return layout.preview_under_header(current_grid(spark, base))

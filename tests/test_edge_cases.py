@@ -129,3 +129,15 @@ def test_statement_text(spark):
     (r,) = statements.format_statement(st).collect()
     assert (r.m01_text, r.m02_text, r.m03_text, r.m04_text, r.m05_text, r.total_text) == (
         "3", "(3)", "0", "1,234,567", "", "(1,235)")
+
+
+def test_preview_windows_are_per_sheet(spark):
+    body = [["4001", "a", "1", "2", "3", "4", "5", "6", "7", "8"]] * 9
+    grid = _grid(spark, [("S", "A", 0, [["t"]] * 2 + body), ("S", "B", 1, [["t"]] * 4 + body[:3]), ("S", "C", 2, [["t"]])])
+    rows = layout.preview_data_start(grid).collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r.sheet, []).append(r)
+    assert sorted(per) == ["A", "B"]  # C has no account row
+    assert [r.row_idx for r in sorted(per["A"], key=lambda r: r.row_idx)] == [2, 3, 4, 5, 6]
+    assert len(per["B"]) == 3 and all(len(r.cells) == 8 for r in rows)

@@ -24,3 +24,15 @@ CASES = [
 def test_against_duckdb(spark, request, scale, job, sql, ordered):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_approximate_profile_within_bound(spark, request, scale):
+    base = request.getfixturevalue(scale)
+    exact = {(r.source, r.sheet, r.col_idx): r for r in jobs.profile_columns(spark, base).collect()}
+    approx = {(r.source, r.sheet, r.col_idx): r for r in jobs.approx_profile_columns(spark, base).collect()}
+    assert exact.keys() == approx.keys() and exact
+    for k, e in exact.items():
+        a = approx[k]
+        assert abs(a.distinct_count - e.distinct_count) <= max(1, 0.05 * e.distinct_count)
+        assert (a.null_fraction, a.examples, a.column_name) == (e.null_fraction, e.examples, e.column_name)
