@@ -67,14 +67,14 @@ def refresh_periods(gl: DataFrame) -> DataFrame:
     return current_versions(normalize_deliveries(gl), PERIOD_KEY)
 
 
-def _stage_and_overwrite(new_parts: DataFrame, table: str, partition_col: str, staging: str) -> None:
+def _stage_and_overwrite(new_parts: DataFrame, table: str, partition_cols: list[str], staging: str) -> None:
     spark = new_parts.sparkSession
-    new_parts.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    new_parts.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*new_parts.columns).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        staged.select(*new_parts.columns).write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -93,30 +93,32 @@ def apply_deliveries(
     incoming: DataFrame,
     table: str,
     key: list[str],
-    partition_col: str,
-    partition_expr: Column,
+    partitions: dict[str, Column],
     staging_root: str,
     version: str = "loaded_at",
     batch_id: str | None = None,
 ) -> str:
     """Apply one batch of deliveries to the versioned table at ``table``.
 
-    ``partition_expr`` derives the partition value from a row (year of the month
-    for the ledger, a hash bucket of the source for workbooks); only partitions
-    holding a touched key are rewritten. Returns the staging folder used.
+    ``partitions`` names the partition columns and the expressions deriving them
+    from a row (year of the month and a source bucket for the ledger, a source
+    bucket for workbooks); only partitions holding a touched key are rewritten.
+    Returns the staging folder used.
     """
     spark = incoming.sparkSession
-    inc = incoming.withColumn(partition_col, partition_expr)
+    inc = incoming.withColumns(partitions)
+    part_cols = list(partitions)
     cols = inc.columns
     staging = os.path.join(staging_root, f"stage-{batch_id or uuid.uuid4().hex}")
     if not _table_exists(spark, table):
-        current_versions(inc, key, version).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        current_versions(inc, key, version).write.mode("overwrite").partitionBy(*part_cols).parquet(staging)
+        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(*part_cols).parquet(table)
         return staging
     stored = spark.read.parquet(table).select(*cols)
-    # Touched partition values are few (years, or source buckets); NULL is a value.
-    touched_parts = F.broadcast(inc.select(F.col(partition_col).alias("_part")).distinct())
-    stored_touched = stored.join(touched_parts, stored[partition_col].eqNullSafe(touched_parts["_part"]), "left_semi")
+    # Touched partitions are few (years x source buckets at most); NULL is a value.
+    touched = F.broadcast(inc.select(*part_cols).distinct()).alias("p")
+    st = stored.alias("st")
+    stored_touched = st.join(touched, _null_safe_join_cond(st, touched, part_cols), "left_semi")
     inc_newest = inc.groupBy(*key).agg(F.max(version).alias("_inc_newest"))
     st_newest = stored_touched.groupBy(*key).agg(F.max(version).alias("_st_newest"))
     # Stored rows survive when their key is untouched or the store is strictly newer.
@@ -130,7 +132,7 @@ def apply_deliveries(
     keep_inc = n.join(t, _null_safe_join_cond(n, t, key), "left").where(
         F.col("t._st_newest").isNull() | (F.col(f"n.{version}") >= F.col("t._st_newest"))
     ).select(*[F.col(f"n.{c}") for c in cols])
-    _stage_and_overwrite(keep_stored.unionByName(keep_inc), table, partition_col, staging)
+    _stage_and_overwrite(keep_stored.unionByName(keep_inc), table, part_cols, staging)
     return staging
 
 
@@ -149,11 +151,24 @@ def applied_batches(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def source_bucket(n_buckets: int = 64) -> Column:
-    """Partition value of a workbook source: a stable hash bucket, so thousands of
-    sources share a bounded number of partitions."""
+    """Partition value of a source: a stable hash bucket, so thousands of sources
+    share a bounded number of partitions."""
     return F.pmod(F.xxhash64("source"), F.lit(n_buckets)).cast("int")
 
 
+def ledger_partitions(n_buckets: int = 32) -> dict[str, Column]:
+    """Partitions of the current ledger: the year of the month, then a bucket of
+    the delivering source. A batch only ever writes the years it touches, and
+    inside them only the buckets of its sources, so a resent period rewrites a
+    small slice of a year instead of all of it."""
+    return {"year": F.year("month_end_date"), "source_bucket": source_bucket(n_buckets)}
+
+
+def workbook_partitions(n_buckets: int = 64) -> dict[str, Column]:
+    """Partitions of the current workbook grid: a bucket of the source."""
+    return {"source_bucket": source_bucket(n_buckets)}
+
+
 # DuckDB statements over views of the stored tables, stating the same results.
 REFRESH_PERIODS_SQL = """
 WITH g AS (SELECT * REPLACE (upper(trim(scenario, ' ')) AS scenario) FROM gl_postings),

@@ -44,8 +44,7 @@ def apply_in_batches(
     deliveries: DataFrame,
     root: str,
     key: list[str],
-    partition_col: str,
-    partition_expr,
+    partitions: dict,
     n_batches: int = 3,
     after_batch=None,
 ) -> str:
@@ -59,7 +58,7 @@ def apply_in_batches(
         if batch_id in done:
             continue
         refresh.apply_deliveries(
-            deliveries.where(cond), table, key, partition_col, partition_expr, os.path.join(root, "_staging"),
+            deliveries.where(cond), table, key, partitions, os.path.join(root, "_staging"),
             batch_id=batch_id,
         )
         if after_batch is not None:
@@ -84,7 +83,7 @@ def refresh_periods(spark: SparkSession, base: str, n_batches: int = 3) -> DataF
 
     deliveries = refresh.normalize_deliveries(gl_postings(spark, base))
     table = apply_in_batches(
-        spark, deliveries, root, refresh.PERIOD_KEY, "year", F.year("month_end_date"), n_batches, coverage
+        spark, deliveries, root, refresh.PERIOD_KEY, refresh.ledger_partitions(), n_batches, coverage
     )
     return spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)
 
@@ -94,5 +93,5 @@ def refresh_workbooks(spark: SparkSession, base: str, n_batches: int = 3) -> Dat
     every version in arrival order."""
     root = new_run_dir(spark, "workbook-refresh")
     versions = sheet_cells(spark, base).select(*GRID_COLUMNS)
-    table = apply_in_batches(spark, versions, root, ["source"], "source_bucket", refresh.source_bucket(), n_batches)
+    table = apply_in_batches(spark, versions, root, ["source"], refresh.workbook_partitions(), n_batches)
     return spark.read.parquet(table).select(*GRID_COLUMNS)

@@ -40,7 +40,7 @@ def stream_refresh_periods(deliveries: DataFrame, root: str) -> str:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh.apply_deliveries(
-            refresh.normalize_deliveries(batch), table, refresh.PERIOD_KEY, "year", F.year("month_end_date"),
+            refresh.normalize_deliveries(batch), table, refresh.PERIOD_KEY, refresh.ledger_partitions(),
             os.path.join(root, "_staging"), batch_id=f"stream-{batch_id}",
         )
 
@@ -101,12 +101,12 @@ def stream_statement_ingest(versions: DataFrame, root: str) -> str:
         grid = layout.latest_versions(batch)
         stamp = grid.groupBy("source").agg(F.max("loaded_at").alias("loaded_at"))
         refresh.apply_deliveries(
-            stamp, version_table, ["source"], "source_bucket", refresh.source_bucket(), staging,
+            stamp, version_table, ["source"], refresh.workbook_partitions(), staging,
             batch_id=f"v-{batch_id}",
         )
         fact = clean.statements_to_fact(clean.clean_statements(grid)).join(stamp, "source")
         refresh.apply_deliveries(
-            fact, fact_table, ["source"], "source_bucket", refresh.source_bucket(), staging, batch_id=f"f-{batch_id}"
+            fact, fact_table, ["source"], refresh.workbook_partitions(), staging, batch_id=f"f-{batch_id}"
         )
 
     q = (

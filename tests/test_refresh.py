@@ -3,8 +3,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from spark_pnl.operators import refresh
 from spark_pnl.plans import refresh_jobs
 from spark_pnl.sources.tables import gl_postings
@@ -28,7 +26,7 @@ def test_batching_order_and_reapply_do_not_change_result(spark, sf001):
     # newest batch first, then the rest, then one batch again (a restart)
     for cond in [cuts[3], cuts[0], cuts[2], cuts[1], cuts[2]]:
         refresh.apply_deliveries(
-            deliveries.where(cond), table, refresh.PERIOD_KEY, "year", F.year("month_end_date"), os.path.join(root, "s")
+            deliveries.where(cond), table, refresh.PERIOD_KEY, refresh.ledger_partitions(), os.path.join(root, "s")
         )
     got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
     assert got == expected
@@ -51,3 +49,36 @@ def test_resent_period_replaces_and_keeps_repeats(spark):
     cur = refresh.refresh_periods(spark.createDataFrame(rows, schema))
     assert sorted(r.posting_id for r in cur.collect()) == [2, 2, 3, 4]
     assert {r.scenario for r in cur.collect()} == {"ACTUAL", "BUDGET"}
+
+
+def _partition_files(table):
+    out = {}
+    for d, _, files in os.walk(table):
+        parts = os.path.relpath(d, table)
+        data = sorted(f for f in files if f.endswith(".parquet"))
+        if data:
+            out[parts] = data
+    return out
+
+
+def test_resent_period_rewrites_only_its_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    deliveries = refresh.normalize_deliveries(gl_postings(spark, sf001))
+    root = tempfile.mkdtemp(prefix="refresh-parts-")
+    table = os.path.join(root, "t")
+    refresh.apply_deliveries(deliveries, table, refresh.PERIOD_KEY, refresh.ledger_partitions(), os.path.join(root, "s"))
+    before = _partition_files(table)
+    # A made-up later resend of one period of one source.
+    one = deliveries.where("month_end_date = '2024-06-30' AND scenario = 'ACTUAL'").limit(1).select("source").first()
+    resent = deliveries.where(
+        (F.col("source") == one.source) & (F.col("month_end_date") == "2024-06-30") & (F.col("scenario") == "ACTUAL")
+    ).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 400 DAYS"))
+    refresh.apply_deliveries(resent, table, refresh.PERIOD_KEY, refresh.ledger_partitions(), os.path.join(root, "s"))
+    after = _partition_files(table)
+    changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
+    assert len(changed) == 1 and next(iter(changed)).startswith("year=2024/source_bucket=")
+    want = sorted(spark_rows(refresh.refresh_periods(gl_postings(spark, sf001).unionByName(
+        resent.select(*gl_postings(spark, sf001).columns)))), key=repr)
+    got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
+    assert got == want
