@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from spark_pnl.operators import kpis, measures, statements
 from spark_pnl.sources.tables import gl_postings, read_table
-from tests.oracle import spark_rows
+from tests.duckdb_compare import spark_rows
 
 
 def _inputs(spark, base):

@@ -2,7 +2,7 @@ import pytest
 
 from spark_pnl.operators import measures, quality, statements
 from spark_pnl.plans import ledger_jobs as jobs
-from tests.oracle import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     (jobs.range_kpis, measures.RANGE_KPIS_SQL, False),

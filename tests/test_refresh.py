@@ -6,7 +6,7 @@ from decimal import Decimal
 from spark_pnl.operators import refresh
 from spark_pnl.plans import refresh_jobs
 from spark_pnl.sources.tables import gl_postings
-from tests.oracle import assert_same, duck, spark_rows
+from tests.duckdb_compare import assert_same, duck, spark_rows
 
 
 def test_refresh_periods_matches_sql(spark, sf01):

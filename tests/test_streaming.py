@@ -7,7 +7,7 @@ from spark_pnl.operators import clean, kpis, refresh
 from spark_pnl.plans import stream_jobs
 from spark_pnl.sources.tables import gl_postings
 from spark_pnl.streaming import ledger_stream as ls
-from tests.oracle import assert_same, duck, spark_rows
+from tests.duckdb_compare import assert_same, duck, spark_rows
 
 
 def test_stream_refresh_matches_sql(spark, sf01):

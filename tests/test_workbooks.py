@@ -2,7 +2,7 @@ import pytest
 
 from spark_pnl.operators import clean, layout
 from spark_pnl.plans import workbook_jobs as jobs
-from tests.oracle import assert_same, duck
+from tests.duckdb_compare import assert_same, duck
 
 CASES = [
     (jobs.sheet_inventory, layout.SHEET_INVENTORY_SQL, True),
