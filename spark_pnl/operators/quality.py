@@ -64,7 +64,8 @@ def coverage_report(
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:
     """Month and scenario completeness against the calendar, with NULL-amount
-    counts and the caller's refresh time on every row."""
+    counts and the caller's refresh time on every row. Pass a time-zone-aware
+    ``refreshed_at``; a naive one is read in the session time zone."""
     counts = _calendar_counts(gl, start, end)
     expected = expected_periods(gl.sparkSession, start, end)
     out = expected.join(F.broadcast(counts), ["month_end_date", "scenario"], "left")

@@ -162,7 +162,7 @@ def missing_periods(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Refresh time stamped on the coverage report when none is given.
-DEFAULT_REFRESHED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
+DEFAULT_REFRESHED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def coverage_report(spark: SparkSession, base: str) -> DataFrame:

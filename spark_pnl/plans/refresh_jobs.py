@@ -68,7 +68,7 @@ def apply_in_batches(
 
 
 # Refresh time stamped on the coverage written after each batch.
-COVERAGE_REFRESHED_AT = dt.datetime(2026, 1, 1)
+COVERAGE_REFRESHED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def refresh_periods(spark: SparkSession, base: str, n_batches: int = 3) -> DataFrame:
