@@ -22,6 +22,11 @@ def monthly_kpis(spark: SparkSession, base: str) -> DataFrame:
     return kpis.monthly_kpis(gl_postings(spark, base))
 
 
+def ytd_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date KPI variance pack (Actual vs Budget) per month."""
+    return kpis.ytd_kpis(gl_postings(spark, base))
+
+
 def pivot_scenarios(spark: SparkSession, base: str) -> DataFrame:
     """Actual and Budget KPIs side by side per month."""
     return kpis.pivot_scenarios(gl_postings(spark, base))
