@@ -27,6 +27,11 @@ def ytd_kpis(spark: SparkSession, base: str) -> DataFrame:
     return kpis.ytd_kpis(gl_postings(spark, base))
 
 
+def ltm_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing-twelve-month KPI variance pack (Actual vs Budget) per month."""
+    return kpis.ltm_kpis(gl_postings(spark, base))
+
+
 def pivot_scenarios(spark: SparkSession, base: str) -> DataFrame:
     """Actual and Budget KPIs side by side per month."""
     return kpis.pivot_scenarios(gl_postings(spark, base))
