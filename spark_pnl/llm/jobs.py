@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_pnl.llm import exact_dedup, packing, source_mix, token_counts, token_files, url_rules
+from spark_pnl.llm import (
+    exact_dedup, language_id, near_dedup, packing, source_mix, token_counts, token_files, toxicity, url_rules, vector_dedup,
+)
 from spark_pnl.session import new_run_dir
 from spark_pnl.sources.tables import read_table
 
@@ -28,6 +30,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(count: int):
+    """Number from 0 to ``count`` - 1 that a document's id gives; it sets test rows apart."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the three folds that are not held out."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    profiles = language_id.language_profiles(docs.where(~held_out))
+    return language_id.identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, base: str) -> toxicity.ToxicityModel:
+    """A model from the labels of the four folds that are not held out."""
+    return toxicity.train_toxicity(
+        read_table(spark, base, "documents", ["doc_id", "text"]), read_table(spark, base, "labels").where(fold(5) != 0)
+    )
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score and offending spans of every document."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    return toxicity.score_toxicity(docs, toxicity_model(spark, base)).select(
+        "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans",
+    )
+
+
+def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links, groups and the vector that stays for every embedding."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, base, "embeddings")).drop("_row")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near copies of every document, and whether it stays."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    return near_dedup.near_duplicates(docs).drop("_row")
+
+
 def write_and_read_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as token files, read the files back and describe each document."""
     folder = new_run_dir(spark, "token-files")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_pnl.llm.encoding import SEGMENT_CHARS, byte_batches, encoder
+from spark_pnl.llm.encoding import byte_batches, encoder
 from spark_pnl.llm.rows import ROW, text_or_empty, with_row_key
 
 LENGTH = 2048
@@ -75,13 +75,11 @@ def _pack_partition(
     next_id = TaskContext.get().partitionId() << 40
     group, tokens = [], 0
     for batch in byte_batches(batches, "text"):
-        coder, texts = encoder(tokenizer), batch["text"].to_pylist()
-        short = iter(coder.ids([t for t in texts if len(t) <= SEGMENT_CHARS]))
-        id_type = batch["doc_id"].type
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-            ids = next(short) if len(text) <= SEGMENT_CHARS else b"".join(coder.long_text_ids(text))
-            group.append((doc_id, ids + end))
-            tokens += len(ids) // 4 + 1
+        ids, lengths = encoder(tokenizer).ids(batch["text"].to_pylist())
+        data, ends, id_type = ids.tobytes(), np.append(0, 4 * np.cumsum(lengths)).tolist(), batch["doc_id"].type
+        for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), ends, ends[1:]):
+            group.append((doc_id, data[start:stop] + end))
+            tokens += (stop - start) // 4 + 1
             if tokens >= group_tokens:
                 packed, next_id = _pack_group(group, length, next_id)
                 yield packed.set_column(0, "doc_id", packed["doc_id"].cast(id_type))

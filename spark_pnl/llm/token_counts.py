@@ -8,22 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_pnl.llm.encoding import SEGMENT_CHARS, byte_batches, encoder
+from spark_pnl.llm.encoding import byte_batches, encoder
 from spark_pnl.llm.rows import text_or_empty
 
-ID_BYTES = 4
-
-
 def count_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Replace the last column, a text, by its number of tokens."""
     for batch in byte_batches(batches, "text"):
-        texts, coder = batch["text"].to_pylist(), encoder(tokenizer)
-        short = [t for t in texts if len(t) <= SEGMENT_CHARS]
-        counts = iter([len(ids) // ID_BYTES for ids in coder.ids(short)])
-        n_tokens = [
-            next(counts) if len(t) <= SEGMENT_CHARS else sum(len(ids) for ids in coder.long_text_ids(t)) // ID_BYTES
-            for t in texts
-        ]
+        _, n_tokens = encoder(tokenizer).ids(batch["text"].to_pylist())
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array(n_tokens, pa.int64())], [*batch.schema.names[:-1], "n_tokens"]
         )

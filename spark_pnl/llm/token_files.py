@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_pnl.llm.encoding import SEGMENT_CHARS, byte_batches, encoder
+from spark_pnl.llm.encoding import byte_batches, encoder
 from spark_pnl.llm.rows import ROW, text_or_empty, with_row_key
 
 MAGIC = b"PFOR0001"
@@ -103,7 +103,7 @@ class TokenFile:
         self.store, root = fs.FileSystem.from_uri(folder)
         self.path, self.draft = f"{root}/{name}", f"{root}/.{name}.{uuid.uuid4().hex}"
         self.out = self.store.open_output_stream(self.draft)
-        self.rest, self.at, self.tokens = b"", 0, 0
+        self.rest, self.at, self.tokens = np.zeros(0, "<u4"), 0, 0
         self.index: list[np.ndarray] = []
         self.documents: list[tuple] = []
 
@@ -114,20 +114,18 @@ class TokenFile:
         self.at += len(data)
         self.index.append(index)
 
-    def add(self, documents: list[tuple[int | None, list[bytes]]]) -> None:
-        for doc_id, parts in documents:
-            n = sum(map(len, parts)) // 4
-            self.documents.append((doc_id or 0, n, doc_id is None))
-            self.tokens += n
-        data = b"".join([self.rest, *(p for _, parts in documents for p in parts)])
-        whole = len(data) // (4 * BLOCK) * 4 * BLOCK
+    def add(self, doc_ids: list[int | None], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.documents += [(d or 0, n, d is None) for d, n in zip(doc_ids, lengths.tolist())]
+        self.tokens += len(ids)
+        held = np.concatenate([self.rest, ids])
+        whole = len(held) // BLOCK * BLOCK
         if whole:
-            self._write(np.frombuffer(data[:whole], "<u4"))
-        self.rest = data[whole:]
+            self._write(held[:whole])
+        self.rest = held[whole:]
 
     def close(self) -> None:
-        if self.rest:
-            self._write(np.frombuffer(self.rest, "<u4"))
+        if len(self.rest):
+            self._write(self.rest)
         index = np.concatenate([np.zeros(0, INDEX), *self.index])
         self.out.write(index.tobytes())
         self.out.write(np.array(self.documents, DOCUMENT).tobytes())
@@ -140,7 +138,7 @@ FILES = "part int, number int, name string, n_docs long, n_tokens long"
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end: bytes, file_tokens: int
+    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     part, number, file = TaskContext.get().partitionId(), 0, None
     done = []
@@ -150,11 +148,9 @@ def _write_partition(
         done.append((part, number, file.path.rsplit("/", 1)[-1], len(file.documents), file.tokens))
 
     for batch in byte_batches(batches, "text"):
-        coder, texts = encoder(tokenizer), batch["text"].to_pylist()
-        short = iter(coder.ids([t for t in texts if len(t) <= SEGMENT_CHARS]))
-        ids = [[next(short)] if len(t) <= SEGMENT_CHARS else list(coder.long_text_ids(t)) for t in texts]
+        ids, lengths = encoder(tokenizer).ids(batch["text"].to_pylist())
         file = file or TokenFile(folder, f"tokens-{part:06d}-{number:04d}.pfor")
-        file.add([(d, [*i, end]) for d, i in zip(batch["doc_id"].to_pylist(), ids)])
+        file.add(batch["doc_id"].to_pylist(), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
         if file.tokens >= file_tokens:
             finish()
             file, number = None, number + 1
@@ -183,9 +179,8 @@ def write_token_files(
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
     order = [F.col("doc_id"), F.col(ROW)]
     rows = with_row_key(docs).select(F.col(id_col).cast("long").alias("doc_id"), ROW, text_or_empty(text_col).alias("text"))
-    end = np.array([end_id], "<u4").tobytes()
     rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(
-        lambda b: _write_partition(b, folder, tokenizer, end, file_tokens), FILES
+        lambda b: _write_partition(b, folder, tokenizer, end_id, file_tokens), FILES
     ).write.parquet(f"{folder}/files")
 
 
