@@ -142,7 +142,7 @@ def update_shard(rows: pa.Table) -> pa.Table:
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``_row``, ``doc_id``, ``digest`` (hex) and ``n_chars`` of the whole text."""
+    """Per row: ``_row_key``, ``doc_id``, ``digest`` (hex) and ``n_chars`` of the whole text."""
     text = text_or_empty(text_col)
     return with_row_key(docs).select(
         ROW,
@@ -195,7 +195,7 @@ def update_index(
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which row of each group of equal texts stays; one result row per input row.
 
-    Columns: ``_row`` (identity of the input row), ``doc_id``, ``keep_id``,
+    Columns: ``_row_key`` (identity of the input row), ``doc_id``, ``keep_id``,
     ``group_size``, ``kept``, ``text_sha256``. NULL text counts as empty, and all
     empty texts are equal. The row with the most characters in its original text
     stays, then the smallest id (NULL last), then the earliest row, so exactly one

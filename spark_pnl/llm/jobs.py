@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spark_pnl.llm import (
     exact_dedup, language_id, near_dedup, packing, source_mix, token_counts, token_files, toxicity, url_rules, vector_dedup,
 )
+from spark_pnl.llm.rows import ROW
 from spark_pnl.session import new_run_dir
 from spark_pnl.sources.tables import read_table
 
@@ -61,13 +62,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links, groups and the vector that stays for every embedding."""
-    return vector_dedup.near_duplicate_vectors(read_table(spark, base, "embeddings")).drop("_row")
+    return vector_dedup.near_duplicate_vectors(read_table(spark, base, "embeddings")).drop(ROW)
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The class of near copies of every document, and whether it stays."""
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
-    return near_dedup.near_duplicates(docs).drop("_row")
+    return near_dedup.near_duplicates(docs).drop(ROW)
 
 
 def write_and_read_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -98,13 +99,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:
     """Allow or block every page address by :data:`URL_RULES`."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(read_table(spark, base, "pages", ["page_id", "url"]), rules).drop("_row")
+    return url_rules.judge_urls(read_table(spark, base, "pages", ["page_id", "url"]), rules).drop(ROW)
 
 
 def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The document that stays for every document, by equal text."""
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
-    return exact_dedup.exact_duplicates(docs).drop("_row")
+    return exact_dedup.exact_duplicates(docs).drop(ROW)
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -130,7 +130,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The class of near copies of every document; one result row per input row.
 
-    Columns: ``_row``, ``doc_id``, ``class_id`` (smallest id in its class), ``class_size``
+    Columns: ``_row_key``, ``doc_id``, ``class_id`` (smallest id in its class), ``class_size``
     and ``kept``: one row of each class stays, the one with the most words, then the
     smallest id (NULL last), then the earliest row. Texts with the same words in the
     same order are always one class. Texts without words are alike only when

@@ -6,11 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW = "_row"
+ROW = "_row_key"
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row``, a struct that is unique for each row and the same in every scan.
+    """Add ``_row_key``, a struct that is unique for each row and the same in every scan.
 
     For stored tables it is the file (hashed) and the row's position in it, so a
     lost executor or another degree of parallelism changes nothing. Rows that come
@@ -32,7 +32,7 @@ def with_row_key(df: DataFrame) -> DataFrame:
 
 
 def keep_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``keyed`` whose ``_row`` is in ``kept``, with their own columns only."""
+    """Rows of ``keyed`` whose ``_row_key`` is in ``kept``, with their own columns only."""
     return keyed.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 

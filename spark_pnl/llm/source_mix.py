@@ -78,7 +78,7 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of each document the mix takes; one result row per input row.
 
-    Columns: ``_row``, ``doc_id``, ``source``, ``size`` (words), ``source_size``,
+    Columns: ``_row_key``, ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words for its source), ``epochs`` (complete passes over the source),
     ``part`` (words taken once more) and ``taken`` (all words, repeats counted).
     The document at which the budget ends gives only the words still missing, so a
@@ -129,22 +129,22 @@ def mix_sources(
 def mixed_rows(docs: DataFrame, mix: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents of a mix, as often as it takes them, with the columns of ``docs``.
 
-    ``docs`` carries ``_row``. A document that the mix takes in part comes with the
+    ``docs`` carries ``_row_key``. A document that the mix takes in part comes with the
     words that it takes.
     """
-    whole = F.array_repeat(F.lit(None).cast("long"), F.col("_epochs").cast("int"))
-    again = F.when(F.col("_part") == F.col("_size"), F.array(F.lit(None).cast("long"))).otherwise(F.array("_part"))
-    takes = F.when(F.col("_part") > 0, F.concat(whole, again)).otherwise(whole)
+    whole = F.array_repeat(F.lit(None).cast("long"), F.col("_mix_epochs").cast("int"))
+    again = F.when(F.col("_mix_part") == F.col("_mix_size"), F.array(F.lit(None).cast("long"))).otherwise(F.array("_mix_part"))
+    takes = F.when(F.col("_mix_part") > 0, F.concat(whole, again)).otherwise(whole)
     # a text cut where a word ends: each piece is a word with the white space before it
     pieces = F.split(F.col(text_col), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    first = F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")
-    cut = F.when(F.col("_words").isNull(), F.col(text_col)).otherwise(first)
+    first = F.array_join(F.slice(pieces, F.lit(1), F.col("_mix_words").cast("int")), "")
+    cut = F.when(F.col("_mix_words").isNull(), F.col(text_col)).otherwise(first)
     picked = mix.where("taken > 0").select(
-        ROW, F.col("epochs").alias("_epochs"), F.col("part").alias("_part"), F.col("size").alias("_size")
+        ROW, F.col("epochs").alias("_mix_epochs"), F.col("part").alias("_mix_part"), F.col("size").alias("_mix_size")
     )
     return (
         docs.join(picked, ROW)
-        .withColumn("_words", F.explode(takes))
+        .withColumn("_mix_words", F.explode(takes))
         .withColumn(text_col, cut)
-        .drop(ROW, "_epochs", "_part", "_size", "_words")
+        .drop(ROW, "_mix_epochs", "_mix_part", "_mix_size", "_mix_words")
     )

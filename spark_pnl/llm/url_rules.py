@@ -44,7 +44,8 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
     Equal rules are merged; when they disagree, ``block`` wins.
     """
     merged = rules.select(
-        reversed_host(F.lower("host")).alias("level"), F.coalesce("path", F.lit("")).alias("start"), "host", "verdict"
+        reversed_host(F.lower("host")).alias("level"), F.coalesce("path", F.lit("")).alias("start"),
+        F.lower("host").alias("host"), "verdict",
     ).groupBy("level", "start").agg(F.max("verdict").alias("verdict"), F.min("host").alias("host"))
     inner = merged.select("level", "start", F.explode(F.sequence(F.lit(0), F.length("start"))).alias("n"))
     outer = merged.select("level", F.col("start").alias("outer"), "verdict", "host")
@@ -62,7 +63,7 @@ def judge_urls(
     """Judge every address by its longest fitting rule; one result row per input row.
 
     ``rules`` has host, path (start of the path, with its leading ``/``) and verdict
-    (``allow`` or ``block``). Columns: ``_row``, ``page_id``, ``host``, ``path``,
+    (``allow`` or ``block``). Columns: ``_row_key``, ``page_id``, ``host``, ``path``,
     ``rule`` (host and path of the rule, NULL when none fits) and ``verdict``. The
     longest rule in characters wins, then the one with the longer host. A NULL
     address or one without ``://`` has an empty host and path and gets ``default``.

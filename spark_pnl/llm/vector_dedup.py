@@ -228,7 +228,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Links between vectors of the same label at ``cosine`` or more; one row per input row.
 
-    Columns: ``_row``, ``vec_id``, ``n_links`` (other vectors linked directly),
+    Columns: ``_row_key``, ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable by links, the own one included) and
     ``kept`` (the own id is that one). Vectors that are NULL, empty or zero, hold NULL
     or non-finite values, or have no label link with nothing; so do vectors of
