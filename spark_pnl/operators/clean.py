@@ -292,7 +292,7 @@ def scan_table(grid: DataFrame, sheet_name: str = "sales extract") -> DataFrame:
         return F.when(pos > 0, strip_ws(F.get(F.col("cells"), (pos - 1).cast("int"))))
 
     def money(c: Column) -> Column:
-        return F.round(c.try_cast("decimal(38,10)"), 2).cast("decimal(18,2)")
+        return F.round(c.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
 
     return rows.select(
         *SHEET,

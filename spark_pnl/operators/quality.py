@@ -106,17 +106,19 @@ def quarantine_invalid_postings(gl: DataFrame, accounts: DataFrame, entities: Da
     return flagged.where(F.size("reasons") > 0).select("posting_id", "load_id", "reasons")
 
 
-def split_invalid_postings(gl: DataFrame, accounts: DataFrame, entities: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the ledger once, partitioned into ``status=clean`` and
-    ``status=quarantined`` folders, and return both folders.
-
-    One pass over the ledger writes both outputs; the clean folder holds the
-    lines with their columns unchanged (and an empty ``reasons``).
+def split_invalid_postings(gl: DataFrame, accounts: DataFrame, entities: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the ledger once, partitioned by ``status``, and return the ``clean`` lines,
+    unchanged, and the ``quarantined`` ones with their ``reasons``. Either may be empty.
     """
     flagged = flag_invalid_postings(gl, accounts, entities)
     status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return {"clean": f"{out_dir}/status=clean", "quarantined": f"{out_dir}/status=quarantined"}
+    split = flagged.withColumn("status", status)
+    split.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = gl.sparkSession.read.schema(split.schema).parquet(out_dir)
+    return {
+        "clean": written.where("status = 'clean'").select(*gl.columns),
+        "quarantined": written.where("status = 'quarantined'").drop("status"),
+    }
 
 
 def validate_reference_tables(

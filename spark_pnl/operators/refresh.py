@@ -10,9 +10,10 @@ Applying a batch of deliveries:
 2. compute each touched key's newest arrival over stored and incoming rows
    (small aggregates joined back on the key);
 3. build the new contents of the touched partitions: untouched keys' stored
-   rows plus, for touched keys, the rows of the newest delivery - taken from
-   the batch when it holds that delivery, so re-applying a batch never
-   doubles rows;
+   rows plus, for touched keys, the rows of the newest delivery. Every stored
+   row carries the id of the batch that brought it: when one delivery arrives in
+   several batches, each adds its rows, and a batch applied again replaces only
+   its own;
 4. write those partitions to a staging folder, then overwrite only them in the
    table with dynamic partition overwrite (Spark stages and moves files on
    commit), and record the batch in a progress log.
@@ -89,6 +90,15 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+BATCH = "applied_batch"
+
+
+def content_id(rows: DataFrame) -> str:
+    """An id that the same rows always give, for batches that have no name."""
+    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{found[0]}-{found[1] or 0}"
+
+
 def apply_deliveries(
     incoming: DataFrame,
     table: str,
@@ -103,13 +113,15 @@ def apply_deliveries(
     ``partitions`` names the partition columns and the expressions deriving them
     from a row (year of the month and a source bucket for the ledger, a source
     bucket for workbooks); only partitions holding a touched key are rewritten.
-    Returns the staging folder used.
+    ``batch_id`` must be the same when a batch is applied again; by default it
+    follows from the batch's rows. Returns the staging folder used.
     """
     spark = incoming.sparkSession
-    inc = incoming.withColumns(partitions)
+    batch_id = batch_id or content_id(incoming)
+    inc = incoming.withColumns({**partitions, BATCH: F.lit(batch_id)})
     part_cols = list(partitions)
     cols = inc.columns
-    staging = os.path.join(staging_root, f"stage-{batch_id or uuid.uuid4().hex}")
+    staging = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
     if not _table_exists(spark, table):
         current_versions(inc, key, version).write.mode("overwrite").partitionBy(*part_cols).parquet(staging)
         spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(*part_cols).parquet(table)
@@ -121,10 +133,13 @@ def apply_deliveries(
     stored_touched = st.join(touched, _null_safe_join_cond(st, touched, part_cols), "left_semi")
     inc_newest = inc.groupBy(*key).agg(F.max(version).alias("_inc_newest"))
     st_newest = stored_touched.groupBy(*key).agg(F.max(version).alias("_st_newest"))
-    # Stored rows survive when their key is untouched or the store is strictly newer.
+    # Stored rows survive when their key is untouched, the store is newer, or another
+    # batch brought them as part of the same delivery.
     s, i = stored_touched.alias("s"), inc_newest.alias("i")
     keep_stored = s.join(i, _null_safe_join_cond(s, i, key), "left").where(
-        F.col("i._inc_newest").isNull() | (F.col(f"s.{version}") > F.col("i._inc_newest"))
+        F.col("i._inc_newest").isNull()
+        | (F.col(f"s.{version}") > F.col("i._inc_newest"))
+        | ((F.col(f"s.{version}") == F.col("i._inc_newest")) & (F.col(f"s.{BATCH}") != batch_id))
     ).select(*[F.col(f"s.{c}") for c in cols])
     # Incoming rows survive when they are their key's newest and not older than the store.
     newest_inc = current_versions(inc, key, version)
@@ -136,18 +151,22 @@ def apply_deliveries(
     return staging
 
 
-def record_progress(spark: SparkSession, log_path: str, batch_id: str) -> None:
-    """Append ``batch_id`` to the progress log once its batch is committed."""
-    spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("applied_at")).write.mode(
-        "append"
-    ).parquet(log_path)
+PROGRESS = "batch_id string, after_micros long, upto_micros long, step string"
+
+
+def record_progress(spark: SparkSession, log_path: str, batch: tuple[str, int | None, int], step: str) -> None:
+    """Log that a batch (id and the arrival times it covers) is ``planned`` or ``done``."""
+    spark.createDataFrame([(*batch, step)], PROGRESS).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def applied_batches(spark: SparkSession, log_path: str) -> DataFrame:
-    """Batches already committed, for resuming after a stop."""
+def logged_batches(spark: SparkSession, log_path: str) -> tuple[int | None, list[tuple[str, int | None, int]]]:
+    """The arrival time up to which all batches are done, and those planned but not done."""
     if not _table_exists(spark, log_path):
-        return spark.createDataFrame([], "batch_id string, applied_at timestamp")
-    return spark.read.parquet(log_path)
+        return None, []
+    rows = spark.read.schema(PROGRESS).parquet(log_path).collect()
+    done = {r["batch_id"] for r in rows if r["step"] == "done"}
+    planned = {tuple(r)[:3] for r in rows if r["batch_id"] not in done}
+    return max((r["upto_micros"] for r in rows if r["step"] == "done"), default=None), sorted(planned, key=lambda b: b[2])
 
 
 def source_bucket(n_buckets: int = 64) -> Column:

@@ -185,8 +185,8 @@ def quarantine_invalid_postings(spark: SparkSession, base: str) -> DataFrame:
     the quarantined lines with their reasons."""
     gl, acc = _gl_acc(spark, base)
     ent = read_table(spark, base, "entities")
-    paths = quality.split_invalid_postings(gl, acc, ent, new_run_dir(spark, "quarantine"))
-    return spark.read.parquet(paths["quarantined"]).select("posting_id", "load_id", "reasons")
+    lines = quality.split_invalid_postings(gl, acc, ent, new_run_dir(spark, "quarantine"))
+    return lines["quarantined"].select("posting_id", "load_id", "reasons")
 
 
 def validate_reference_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, kpis, layout, refresh
 from ..session import new_run_dir
+from ..sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,6 +28,15 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A stream of the files of table ``name``: one file in ``base``, or a folder of part files."""
+    path = table_path(base, name)
+    files = spark.read.parquet(path).inputFiles()
+    if files and os.path.basename(files[0]) == os.path.basename(path):
+        return file_stream(spark, base, os.path.basename(path))
+    return file_stream(spark, path, "*.parquet")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -3,7 +3,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from spark_pnl.operators import quality
+from spark_pnl.operators import quality, statements
+from spark_pnl.session import new_run_dir
 from spark_pnl.sources.tables import reference_tables
 
 
@@ -51,3 +52,28 @@ def test_missing_periods_and_coverage_agree(spark, odd):
     missing = {(r.month_end_date, r.scenario) for r in quality.missing_periods(gl).collect()}
     absent = {(r.month_end_date, r.scenario) for r in cov.where(~F.col("is_present")).collect()}
     assert missing == absent
+
+
+def test_ledger_without_invalid_lines_has_an_empty_quarantine(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, dt.date(2024, 1, 31), "Actual", "E1", "4001", Decimal("5.00"))],
+        "posting_id bigint, load_id bigint, month_end_date date, scenario string, entity string, account_code string, amount decimal(18,2)",
+    )
+    accounts = spark.createDataFrame([("4001",)], "account_code string")
+    entities = spark.createDataFrame([("E1",)], "entity_code string")
+    split = quality.split_invalid_postings(lines, accounts, entities, new_run_dir(spark, "no-quarantine"))
+    assert split["quarantined"].count() == 0 and split["clean"].collect() == lines.collect()
+
+
+def test_quarter_of_a_line_without_month_is_null(spark):
+    lines = spark.createDataFrame(
+        [(1, None, "Actual", "E1", "Sales", "", "4001", Decimal("5.00")), (2, dt.date(2024, 5, 31), "Actual", "E1", "Sales", "", "9", None)],
+        "posting_id bigint, month_end_date date, scenario string, entity string, cost_center string, product string, "
+        "account_code string, amount decimal(18,2)",
+    )
+    accounts = spark.createDataFrame(
+        [("4001", "Sales", "Revenue", "a", "b", 1)],
+        "account_code string, account_name string, pnl_group string, level1 string, level2 string, sort_order int",
+    )
+    found = {r["posting_id"]: r["quarter"] for r in statements.enrich_fact(lines, accounts).collect()}
+    assert found == {1: None, 2: "Q2"}

@@ -82,3 +82,34 @@ def test_resent_period_rewrites_only_its_partition(spark, sf001):
         resent.select(*gl_postings(spark, sf001).columns)))), key=repr)
     got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
     assert got == want
+
+
+def test_delivery_split_over_batches_and_replayed(spark, sf001):
+    gl = refresh.normalize_deliveries(gl_postings(spark, sf001))
+    root = tempfile.mkdtemp(prefix="refresh-split-")
+    table = os.path.join(root, "t")
+    for name, part in [("even", 0), ("odd", 1), ("odd", 1), ("even", 0)]:
+        refresh.apply_deliveries(
+            gl.where(f"posting_id % 2 = {part}"), table, refresh.PERIOD_KEY, refresh.ledger_partitions(), root, batch_id=name
+        )
+    got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
+    assert got == sorted(spark_rows(refresh.refresh_periods(gl_postings(spark, sf001))), key=repr)
+
+
+def test_stopped_refresh_resumes_with_new_deliveries(spark, sf001):
+    gl = refresh.normalize_deliveries(gl_postings(spark, sf001))
+    root = tempfile.mkdtemp(prefix="refresh-resume-")
+    early = gl.where(refresh_jobs.arrival_batches(gl, 2)[0])
+    args = (root, refresh.PERIOD_KEY, refresh.ledger_partitions(), 2)
+
+    def stop(table, batch_id):
+        raise InterruptedError
+
+    try:
+        refresh_jobs.apply_in_batches(spark, early, *args, after_batch=stop)
+    except InterruptedError:
+        pass
+    refresh_jobs.apply_in_batches(spark, early, *args)
+    table = refresh_jobs.apply_in_batches(spark, gl, *args)
+    got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
+    assert got == sorted(spark_rows(refresh.refresh_periods(gl_postings(spark, sf001))), key=repr)

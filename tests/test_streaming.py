@@ -14,8 +14,8 @@ def test_stream_refresh_matches_sql(spark, sf01):
     assert_same(stream_jobs.stream_refresh_periods(spark, sf01), duck(sf01), refresh.REFRESH_PERIODS_SQL)
 
 
-def test_stream_kpi_pack_matches_sql(spark, odd):
-    assert_same(stream_jobs.stream_kpi_pack(spark, odd), duck(odd), kpis.KPI_VARIANCE_PACK_SQL, ordered=True)
+def test_stream_kpi_pack_equals_the_batch_pack(spark, odd):
+    assert spark_rows(stream_jobs.stream_kpi_pack(spark, odd)) == spark_rows(kpis.kpi_variance_pack(gl_postings(spark, odd)))
 
 
 def test_stream_statement_ingest_matches_sql(spark, sf01):
@@ -48,3 +48,12 @@ def test_restart_with_late_files_gives_batch_result(spark, sf001):
     want = sorted(spark_rows(refresh.refresh_periods(gl)), key=repr)
     assert got == want
     assert spark_rows(ls.read_kpi_pack(spark, state)) == spark_rows(kpis.kpi_variance_pack(gl))
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="part-files-")
+    for name in ("gl_postings", "sheet_cells"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (stream_jobs.stream_refresh_periods, stream_jobs.stream_kpi_pack):
+        assert sorted(spark_rows(job(spark, folder)), key=repr) == sorted(spark_rows(job(spark, sf001)), key=repr)
+    assert stream_jobs.stream_statement_ingest(spark, folder).columns == stream_jobs.STATEMENT_FACT_COLUMNS
