@@ -259,10 +259,12 @@ def near_duplicate_vectors(
     graph = staged(nearest(first_lists(plain)), "neighbours")
     for done in range(1, MAX_ROUNDS + 1):
         better = staged(neighbours_of_neighbours(graph, plain, cosine), "better-neighbours")
+        new = better.where(F.col("cosine") >= cosine).join(graph, ["node", "other"], "left_anti").select("node", "other")
+        n_new = new.distinct().count()
         graph = staged(nearest(graph.unionByName(better)), "neighbours")
         recall = audit(plain, graph, cosine)
         report(done, recall)
-        if recall >= RECALL and better.where(F.col("cosine") >= cosine).count() <= 0.001 * nodes.count():
+        if recall >= RECALL and n_new <= 0.001 * nodes.count():
             break
     links = staged(graph.where(F.col("cosine") >= cosine), "vector-links")
     placed = nodes.select("node", "weight").join(
