@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,40 +43,39 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None = None) -> Iterator[pa.Table]:
-    """Rows with equal ``keys``, which follow each other, in tables of at most ``most`` rows."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if not len(table):
-            continue
-        change = np.zeros(len(table), bool)
-        for k in keys:
-            c = np.asarray(table[k])
-            change[1:] |= c[1:] != c[:-1]
-        cuts = [0, *np.flatnonzero(change).tolist(), len(table)]
-        for a, b in zip(cuts, cuts[1:]):
-            part = table.slice(a, b - a)
-            if held and any(held[0][k][0] != part[k][0] for k in keys):
-                yield pa.concat_tables(held)
-                held = []
-            held.append(part)
-            while most and sum(map(len, held)) >= most:
-                whole = pa.concat_tables(held)
-                yield whole.slice(0, most)
-                held = [whole.slice(most)] if len(whole) > most else []
-    if held:
-        yield pa.concat_tables(held)
-
-
-def best_pairs(nodes: np.ndarray, units: np.ndarray, floor: np.ndarray, most: int) -> list[np.ndarray]:
-    """For every row its ``most`` closest other rows above its ``floor``."""
+def runs_of(batch: pa.RecordBatch, keys: list[str], most: int) -> Iterator[pa.RecordBatch]:
+    """Rows with equal ``keys``, which follow each other, in pieces of at most ``most`` rows."""
+    change = np.zeros(len(batch), bool)
+    for k in keys:
+        codes = batch[k].dictionary_encode().indices.to_numpy()
+        change[1:] |= codes[1:] != codes[:-1]
+    cuts = [0, *np.flatnonzero(change).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        for at in range(a, b, most):
+            yield batch.slice(at, min(most, b - at))
+
+
+def of_one_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart by the length of their vectors."""
+    lengths = pc.list_value_length(batch["vector"])
+    for n in pc.unique(lengths):
+        yield batch.filter(pc.equal(lengths, n))
+
+
+def best_pairs(run: pa.RecordBatch, floor: np.ndarray, cosine: float, most: int = NEIGHBOURS // 2) -> list[np.ndarray]:
+    """For every row its ``most`` closest other rows above its ``floor``.
+
+    Rows at ``cosine`` or more count as equally close and are drawn at random. Were the
+    closest taken, a crowd of near copies would fall apart into cliques.
+    """
+    nodes, units = np.asarray(run["node"]), unit_rows(run["vector"])
     cosines = units @ units.T
     cosines[nodes[:, None] == nodes[None, :]] = -2
     most = min(most, len(nodes) - 1)
     if most < 1:
         return [nodes[:0], nodes[:0], floor[:0]]
-    near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
+    draw = np.random.default_rng(int(nodes[0]) & 0xFFFFFFFF).random(cosines.shape)
+    near = np.argpartition(-np.where(cosines >= cosine, 1 + draw, cosines), most - 1, axis=1)[:, :most]
     found = np.take_along_axis(cosines, near, axis=1)
     row, column = np.nonzero(found > floor[:, None])
     return [nodes[row], nodes[near[row, column]], found[row, column]]
@@ -87,38 +87,25 @@ def _edges(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
     )
 
 
-def _flush(parts: Iterator[list[np.ndarray]], most: int = 500) -> Iterator[pa.RecordBatch]:
-    held = []
-    for part in parts:
-        held.append(part)
-        if len(held) == most:
-            yield _edges(held)
-            held = []
-    if held:
-        yield _edges(held)
-
-
-def first_lists(nodes: DataFrame, trees: int = TREES) -> DataFrame:
+def first_lists(nodes: DataFrame, cosine: float = COSINE, trees: int = TREES) -> DataFrame:
     """Neighbour candidates from blocks of vectors that random planes do not part."""
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs_of([batch], ["space"]):
-                units = unit_rows(run["vector"].combine_chunks())
+            for part in of_one_length(batch):
+                units = unit_rows(part["vector"])
                 for tree in range(trees):
                     planes = np.random.default_rng(tree).normal(size=(units.shape[1], PLANES))
                     code = ((units @ planes > 0) @ (1 << np.arange(PLANES)[::-1])).astype("i8")
-                    yield from run.append_column("tree", pa.array([tree] * len(run), pa.int32())).append_column(
+                    yield part.append_column("tree", pa.array([tree] * len(part), pa.int32())).append_column(
                         "code", pa.array(code)
-                    ).combine_chunks().to_batches()
+                    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks() -> Iterator[list[np.ndarray]]:
-            for run in runs_of(batches, ["tree", "space"], BLOCK):
-                at = np.asarray(run["node"])
-                yield best_pairs(at, unit_rows(run["vector"].combine_chunks()), np.full(len(at), -2.0), NEIGHBOURS // 2)
-
-        return _flush(blocks())
+        for batch in batches:
+            if len(batch):
+                runs = runs_of(batch, ["tree", "space"], BLOCK)
+                yield _edges([best_pairs(run, np.full(len(run), -2.0), cosine) for run in runs])
 
     order = ["tree", "space", "code", "node"]
     return (
@@ -127,9 +114,9 @@ def first_lists(nodes: DataFrame, trees: int = TREES) -> DataFrame:
     )
 
 
-def nearest(edges: DataFrame, most: int = NEIGHBOURS) -> DataFrame:
-    """The closest ``most`` neighbours of every node."""
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
+def nearest(edges: DataFrame, cosine: float = COSINE, most: int = NEIGHBOURS) -> DataFrame:
+    """The closest ``most`` neighbours of every node; any of those at ``cosine`` or more."""
+    order = Window.partitionBy("node").orderBy(F.desc(F.least("cosine", F.lit(cosine))), F.xxhash64("node", "other"))
     return (
         edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
         .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
@@ -151,12 +138,9 @@ def neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float =
     ).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> Iterator[list[np.ndarray]]:
-            for run in runs_of(batches, ["centre"], 64):
-                at = np.asarray(run["node"])
-                yield best_pairs(at, unit_rows(run["vector"].combine_chunks()), np.asarray(run["floor"]), NEIGHBOURS // 2)
-
-        return _flush(parts())
+        for batch in batches:
+            if len(batch):
+                yield _edges([best_pairs(run, np.asarray(run["floor"]), cosine) for run in runs_of(batch, ["centre"], 64)])
 
     turn = F.xxhash64("centre", "node")
     return (
@@ -172,20 +156,21 @@ def audit(nodes: DataFrame, graph: DataFrame, cosine: float) -> float:
     """
     sample = nodes.join(graph.where(F.col("cosine") >= cosine * 0.9).select("node").distinct(), "node", "left_semi")
     drawn = sample.orderBy(F.xxhash64("node", F.lit(5))).limit(AUDIT).collect()
-    asked = [(r["node"], r["space"], np.array(r["vector"], "f8")) for r in drawn]
+    asked: dict[int, list] = {}
+    for r in drawn:
+        asked.setdefault(len(r["vector"]), []).append(r)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [[np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0)]]
-            for run in runs_of([batch], ["space"]):
-                space, at = run["space"][0].as_py(), np.asarray(run["node"])
-                units = unit_rows(run["vector"].combine_chunks())
-                for node, own, vector in asked:
-                    if own == space:
-                        found = units @ (vector / np.linalg.norm(vector))
-                        hit = np.flatnonzero((found >= cosine) & (at != node))
-                        parts.append([np.full(len(hit), node), at[hit], found[hit]])
-            yield _edges(parts)
+            for part in of_one_length(batch):
+                own = asked.get(len(part["vector"][0]))
+                if own:
+                    at, spaces = np.asarray(part["node"]), np.array(part["space"].to_pylist())
+                    ids = np.array([r["node"] for r in own])
+                    found = unit_rows(part["vector"]) @ unit_rows(pa.array([r["vector"] for r in own])).T
+                    same = (spaces[:, None] == np.array([r["space"] for r in own])) & (at[:, None] != ids)
+                    row, column = np.nonzero(same & (found >= cosine))
+                    yield _edges([[ids[column], at[row], found[row, column]]])
 
     truth = nodes.mapInArrow(compare, EDGE)
     full = graph.where(F.col("cosine") >= cosine).groupBy("node").count().where(F.col("count") >= NEIGHBOURS)
@@ -256,17 +241,20 @@ def near_duplicate_vectors(
         "distinct-vectors",
     )
     plain = nodes.select("node", "space", "vector")
-    graph = staged(nearest(first_lists(plain)), "neighbours")
+    first = staged(first_lists(plain, cosine), "first-neighbours")
+    links = first.where(F.col("cosine") >= cosine)
+    graph = staged(nearest(first, cosine), "neighbours")
     for done in range(1, MAX_ROUNDS + 1):
         better = staged(neighbours_of_neighbours(graph, plain, cosine), "better-neighbours")
-        new = better.where(F.col("cosine") >= cosine).join(graph, ["node", "other"], "left_anti").select("node", "other")
-        n_new = new.distinct().count()
-        graph = staged(nearest(graph.unionByName(better)), "neighbours")
+        linked = better.where(F.col("cosine") >= cosine)
+        n_new = linked.join(links, ["node", "other"], "left_anti").select("node", "other").distinct().count()
+        links = links.unionByName(linked)
+        graph = staged(nearest(graph.unionByName(better), cosine), "neighbours")
         recall = audit(plain, graph, cosine)
         report(done, recall)
         if recall >= RECALL and n_new <= 0.001 * nodes.count():
             break
-    links = staged(graph.where(F.col("cosine") >= cosine), "vector-links")
+    links = staged(links.select("node", "other").distinct(), "vector-links")
     placed = nodes.select("node", "weight").join(
         connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))), "node", "left"
     ).withColumn("group", F.coalesce("component", "node")).drop("component")
