@@ -1,49 +1,8 @@
-"""Join and plan helpers shared by the operators."""
+"""Checks shared by the operators."""
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest reference table we are willing to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-# Size proofs already made in this process: DataFrame object -> (rows, cap used).
-_PROVEN: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
-
-
-def row_bound(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> int:
-    """Number of rows of ``df``, counted up to ``max_rows + 1`` and remembered for
-    the DataFrame object, so a reference table is measured once per job."""
-    known = _PROVEN.get(df)
-    if known is None or (known[0] > known[1] and max_rows > known[1]):
-        known = (df.limit(max_rows + 1).count(), max_rows)
-        _PROVEN[df] = known
-    return known[0]
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows."""
-    return row_bound(df, max_rows) <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a reference table, which is
-    cheap. A larger table is returned unmarked, so the join falls back to a
-    shuffle join (which adaptive execution may still turn into a broadcast once
-    it has measured the real size).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def broadcast_subset(base: DataFrame, subset: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``subset`` (a filter or projection of ``base``) when ``base`` itself
-    is proven small; a subset is never larger than its base."""
-    return F.broadcast(subset) if is_small(base, max_rows) else subset
 
 
 def require_unique(df: DataFrame, key: str | list[str], table: str) -> None:

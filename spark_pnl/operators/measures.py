@@ -18,7 +18,6 @@ from ..functions.accounts import PNL_GROUP_ORDER, group_by_range
 from ..functions.money import ratio
 from ..functions.periods import CALENDAR_END, CALENDAR_START, build_calendar, month_end_from_index, month_index
 from ..functions.text import norm_scenario
-from .common import broadcast_subset
 
 RANGE_GROUPS = {"revenue": "Revenue", "cogs": "COGS", "opex": "Opex"}
 RANGE_KPIS = ["revenue", "cogs", "opex", "gross_profit", "ebitda"]
@@ -224,7 +223,7 @@ def _group_sums_by_year(gl: DataFrame, accounts: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("_scen") == "BUDGET", F.col("amount"))).alias("b"),
         )
     )
-    acc = broadcast_subset(accounts, accounts.select("account_code", "pnl_group", "level1", "level2", "sort_order"))
+    acc = accounts.select("account_code", "pnl_group", "level1", "level2", "sort_order")
     return per_code.join(acc, "account_code")
 
 
@@ -346,8 +345,7 @@ def drill_through(
     lines = gl.where((F.col("entity") == entity) & (F.col("month_end_date") == F.lit(month_end))).withColumn(
         "scenario", norm_scenario("scenario")
     ).where(F.col("scenario").isin(*scenarios))
-    acc = broadcast_subset(accounts, accounts.where(F.col("pnl_group") == pnl_group).select("account_code", "account_name")
-    )
+    acc = accounts.where(F.col("pnl_group") == pnl_group).select("account_code", "account_name")
     return lines.join(acc, "account_code").select(
         "posting_id", "scenario", "cost_center", "product", "account_code", "account_name", "amount"
     )
@@ -412,7 +410,7 @@ def slice_by_dimensions(gl: DataFrame, entities: DataFrame, regions: list[str] |
     dim = entities.select(F.col("entity_code").alias("entity"), "region")
     if regions is not None:
         dim = dim.where(F.col("region").isin(regions))
-    joined = per.join(broadcast_subset(entities, dim), "entity")
+    joined = per.join(dim, "entity")
     return joined.groupBy("region", "year").agg(
         F.sum("a").cast("double").alias("actual"), F.sum("b").cast("double").alias("budget")
     )

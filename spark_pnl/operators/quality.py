@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import CALENDAR_END, CALENDAR_START, build_calendar
 from ..functions.text import norm_scenario, strip_ws
-from .common import broadcast_subset
 
 PLAN_SCENARIOS = ["ACTUAL", "BUDGET"]
 
@@ -83,9 +82,8 @@ def coverage_report(
 def flag_invalid_postings(gl: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
     """The ledger with ``reasons``: every reason a line cannot be reported on, in a
     fixed order; an empty array for a clean line."""
-    acc = broadcast_subset(accounts, accounts.select("account_code").distinct().withColumn("_acct_ok", F.lit(True)))
-    ent = broadcast_subset(entities, entities.select(F.col("entity_code").alias("entity")).distinct().withColumn("_ent_ok", F.lit(True))
-    )
+    acc = accounts.select("account_code").distinct().withColumn("_acct_ok", F.lit(True))
+    ent = entities.select(F.col("entity_code").alias("entity")).distinct().withColumn("_ent_ok", F.lit(True))
     j = gl.join(acc, "account_code", "left").join(ent, "entity", "left")
     d = F.col("month_end_date")
     checks = [
