@@ -4,8 +4,10 @@ Every vector keeps a list of its nearest neighbours by cosine. First lists come
 blocks of vectors that lie on the same sides of random planes. Then the lists are
 refined: the neighbours of a vector are compared with each other, as they are likely
 neighbours too, until hardly any list changes and an audit against all vectors finds
-the wanted links. A list that is full of links may miss some; such vectors are
-compared with their whole group, tile by tile, and only the counts are kept.
+the wanted links. A list that is full of links may miss some, among them the only
+one that leads to another group. So the links of such vectors with other groups are
+searched exactly before groups are final; then the vectors are compared with their
+whole group, tile by tile, and only the counts are kept.
 """
 
 from __future__ import annotations
@@ -149,11 +151,8 @@ def neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float =
     )
 
 
-def audit(nodes: DataFrame, graph: DataFrame, cosine: float) -> float:
-    """Share of all links of a sample of nodes that their lists know or have no room for.
-
-    The sample, 200 vectors at most, is compared with every vector.
-    """
+def sampled_links(nodes: DataFrame, graph: DataFrame, cosine: float) -> DataFrame:
+    """All links of a sample of nodes, 200 at most, which are compared with every vector."""
     sample = nodes.join(graph.where(F.col("cosine") >= cosine * 0.9).select("node").distinct(), "node", "left_semi")
     drawn = sample.orderBy(F.xxhash64("node", F.lit(5))).limit(AUDIT).collect()
     asked: dict[int, list] = {}
@@ -172,14 +171,110 @@ def audit(nodes: DataFrame, graph: DataFrame, cosine: float) -> float:
                     row, column = np.nonzero(same & (found >= cosine))
                     yield _edges([[ids[column], at[row], found[row, column]]])
 
-    truth = nodes.mapInArrow(compare, EDGE)
-    full = graph.where(F.col("cosine") >= cosine).groupBy("node").count().where(F.col("count") >= NEIGHBOURS)
-    found = truth.join(full, "node", "left_anti").join(
+    return nodes.mapInArrow(compare, EDGE)
+
+
+def full_lists(graph: DataFrame, cosine: float) -> DataFrame:
+    """The nodes whose lists have no room for more links."""
+    links = graph.where(F.col("cosine") >= cosine).groupBy("node").count()
+    return links.where(F.col("count") >= NEIGHBOURS).select("node")
+
+
+def audit(nodes: DataFrame, graph: DataFrame, cosine: float) -> float:
+    """Share of all links of a sample of nodes that their lists know or have no room for."""
+    found = sampled_links(nodes, graph, cosine).join(full_lists(graph, cosine), "node", "left_anti").join(
         graph.select("node", "other", F.lit(1).alias("hit")), ["node", "other"], "left"
     ).agg(F.count("*").alias("n"), F.count("hit").alias("hits")).first()
     return found["hits"] / found["n"] if found["n"] else 1.0
 
 
+def meetings(guests: DataFrame, hosts: DataFrame, every: bool) -> DataFrame:
+    """Pairs (node, host) of different groups whose cosine is at least the host's ``reach``.
+
+    ``guests`` has key, node, group and vector, ``hosts`` has key, host, group, vector and
+    reach; those with the same key are compared, tile by tile. Without ``every``, a guest
+    gets only the closest such host of each tile.
+    """
+
+    def dealt(rows: DataFrame, by: str, most: int, tile: str) -> tuple[DataFrame, DataFrame]:
+        tiles = rows.groupBy("key").agg(F.ceil(F.count("*") / most).cast("int").alias("tiles"))
+        own = rows.join(tiles, "key").withColumn(tile, F.pmod(F.xxhash64(by), F.col("tiles")).cast("int"))
+        return own.drop("tiles"), tiles.select("key", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(tile))
+
+    guests, guest_tiles = dealt(guests, "node", TILE, "guest_tile")
+    hosts, host_tiles = dealt(hosts, "host", 8 * TILE, "host_tile")
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        row, column = np.zeros(0, int), np.zeros(0, int)
+        if len(left) and len(right):
+            cosines = unit_rows(left["vector"].combine_chunks()) @ unit_rows(right["vector"].combine_chunks()).T
+            hit = cosines >= np.asarray(right["reach"])
+            hit &= np.asarray(left["group"])[:, None] != np.asarray(right["group"])
+            if every:
+                row, column = np.nonzero(hit)
+            else:
+                row, column = np.flatnonzero(hit.any(axis=1)), np.where(hit, cosines, -2).argmax(axis=1)[hit.any(axis=1)]
+        return pa.table({"node": np.asarray(left["node"])[row], "host": np.asarray(right["host"])[column]})
+
+    cell = ["key", "guest_tile", "host_tile"]
+    return guests.join(host_tiles, "key").groupBy(*cell).cogroup(
+        hosts.join(guest_tiles, "key").groupBy(*cell)
+    ).applyInArrow(compare, "node long, host long")
+
+
+def links_between_groups(placed: DataFrame, asked: DataFrame, cosine: float) -> DataFrame:
+    """Links (node, other) that join the groups of the nodes in ``asked`` with other groups.
+
+    The search is exact. The asked nodes of a group lie in balls, and only vectors near
+    enough to a ball's centre to have a link inside are compared with its nodes. Of the
+    links between a vector and a ball the closest is enough to join their groups.
+    ``placed`` has node, space, group and vector.
+    """
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs_of(batch, ["space", "group"], TILE) if len(batch) else ():
+                units = unit_rows(run["vector"])
+                centre = units.sum(axis=0)
+                if np.linalg.norm(centre) < 1e-3:
+                    centre = units[0]
+                centre = centre / np.linalg.norm(centre)
+                # angles add up at most; the last term is for rounding
+                angle = np.arccos(np.clip(units @ centre, -1, 1)).max() + np.arccos(cosine) + 1e-5
+                none = [None] * (len(run) - 1)
+                yield run.append_column("ball", pa.array([run["node"][0].as_py()] * len(run), pa.int64())).append_column(
+                    "centre", pa.array([centre.astype("f4"), *none], pa.list_(pa.float32()))
+                ).append_column("reach", pa.array([np.cos(min(angle, np.pi)), *none], pa.float64()))
+
+    order = ["space", "group", "node"]
+    balls = staged(
+        placed.join(asked, "node", "left_semi").select("node", "space", "group", "vector")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(wrap, "node long, space string, group long, vector array<float>, ball long, centre array<float>, reach double"),
+        "balls",
+    )
+    centres = balls.where("centre IS NOT NULL").select(
+        F.col("space").alias("key"), F.col("ball").alias("host"), "group", F.col("centre").alias("vector"), "reach"
+    )
+    near = staged(
+        meetings(placed.select(F.col("space").alias("key"), "node", "group", "vector"), centres, every=True), "near-balls"
+    )
+    guests = near.select(F.col("host").alias("key"), "node").join(placed.select("node", "group", "vector"), "node")
+    inside = balls.select(
+        F.col("ball").alias("key"), F.col("node").alias("host"), "group", "vector", F.lit(cosine).alias("reach")
+    )
+    return meetings(guests, inside, every=False).select("node", F.col("host").alias("other"))
+
+
+def grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the ``group`` that ``links`` put them in."""
+    components = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    return staged(
+        nodes.join(components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"),
+        "vector-groups",
+    )
+
+
 def full_counts(groups: DataFrame, cosine: float) -> DataFrame:
     """Exact number of links of every node within its group, counted tile by tile.
 
@@ -255,17 +350,16 @@ def near_duplicate_vectors(
         if recall >= RECALL and n_new <= 0.001 * nodes.count():
             break
     links = staged(links.select("node", "other").distinct(), "vector-links")
-    placed = nodes.select("node", "weight").join(
-        connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))), "node", "left"
-    ).withColumn("group", F.coalesce("component", "node")).drop("component")
-    placed = staged(placed, "vector-groups")
+    between = links_between_groups(grouped(nodes, links), full_lists(graph, cosine), cosine)
+    links = staged(links.unionByName(between).distinct(), "vector-links")
+    placed = grouped(nodes, links)
     full = links.groupBy("node").count().where(F.col("count") >= NEIGHBOURS).join(placed, "node").select("group").distinct()
-    crowded = placed.join(full, "group", "left_semi").join(nodes.select("node", "vector"), "node")
+    crowded = placed.join(full, "group", "left_semi").select("group", "node", "weight", "vector")
     sides = links.select("node", "other").unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
     listed = sides.distinct().join(nodes.select(F.col("node").alias("other"), "weight"), "other").groupBy("node").agg(
         F.sum("weight").alias("listed")
     )
-    counted = placed.join(listed, "node", "left").join(full_counts(crowded, cosine), "node", "left").select(
+    counted = placed.select("node", "weight", "group").join(listed, "node", "left").join(full_counts(crowded, cosine), "node", "left").select(
         "node", "group", (F.coalesce("n", "listed", F.lit(0)) + F.col("weight") - 1).alias("n_links")
     )
     joined = rows.select(ROW, "vec_id", F.when(F.col("space").isNotNull(), F.col("node")).alias("node")).join(counted, "node", "left")

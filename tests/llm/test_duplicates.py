@@ -98,3 +98,22 @@ def test_vector_links_against_brute_force(spark):
             group |= new
             ahead += new
         assert found[i] == (len(links.get(i, ())), min(group), i == min(group)), i
+
+
+def test_one_pair_joins_two_crowds_of_vectors(spark):
+    draw = np.random.default_rng(5)
+    data = []
+    for pair in range(3):  # two crowds at an angle of 0.35, and one vector of each on the way to the other
+        a, b = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        for angle in [0.0] * 700 + [0.1, 0.25] + [0.35] * 700:
+            spread = draw.normal(size=32) * (0.09 / 32**0.5 if angle in (0.0, 0.35) else 0)
+            data.append((len(data), (np.cos(angle) * a + np.sin(angle) * b + spread).tolist(), pair))
+    found = near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>, label int")).collect()
+    units = np.array([v for _, v, _ in data], "f4").astype("f8")
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    labels = np.array([label for *_, label in data])
+    links = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    assert links[:701, 701:1402].sum() == 1
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        i: (links[i].sum() - 1, i // 1402 * 1402) for i in range(len(data))
+    }
