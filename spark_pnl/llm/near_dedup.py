@@ -30,6 +30,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SAMPLE = 3
 KEYS = 20
+BINS = 2048
+TILE = 1024
 # Words are compared as one character each, out of this range
 FIRST_CHAR, N_CHARS = 0x0800, 0xD000
 
@@ -127,6 +129,53 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
     return pairs.join(one, "a").join(two, "b").where(f"abs(n - m) <= {most} AND {near}").select("a", "b")
 
 
+def _word_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bins = []
+        for words in batch["words"]:
+            codes = np.frombuffer(words.as_py().encode("utf-16-le"), "<u2").astype("u8")
+            held = np.zeros(BINS, bool)
+            held[labelled_runs(codes, 1) % np.uint64(BINS)] = True
+            bins.append(np.packbits(held).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch["text_id"], batch["n_words"], pa.array(bins, pa.binary())], ["text_id", "n_words", "bins"]
+        )
+
+
+def possible_pairs(members: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b) of texts with a common key, but of different components, that may be similar.
+
+    An edit takes at most one word out of a text. So when each word is labelled with how
+    often it has occurred before, no more words of one text are missing in the other than
+    there are edits between them. The words are compared by the bins that they hash to,
+    which can only hide missing ones: no similar pair is left out. Groups with a common
+    key are dealt to tiles, and each pair of tiles is one matrix product. ``members`` has
+    key, text_id and component.
+    """
+    needed = texts.join(members.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "n_words", "words")
+    bins = staged(needed.mapInArrow(_word_bins, "text_id long, n_words int, bins binary"), "word-bins")
+    tiles = members.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    dealt = members.join(tiles, "key").withColumn("tile", F.pmod(F.xxhash64("text_id"), F.col("tiles")).cast("int"))
+    facing = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "key", F.least("tile", "facing").alias("low"), F.greatest("tile", "facing").alias("high"), "tile", "text_id", "component"
+    )
+    share = round(1 - similarity, 6)
+
+    def compare(part: pa.Table) -> pa.Table:
+        ids, n, component, tile = (np.asarray(part[c]) for c in ("text_id", "n_words", "component", "tile"))
+        packed = np.frombuffer(b"".join(part["bins"].to_pylist()), "u1").reshape(len(part), -1)
+        held = np.unpackbits(packed, axis=1).astype("f4")
+        a, b = tile == part["low"][0].as_py(), tile == part["high"][0].as_py()
+        common, most = held[a] @ held[b].T, np.floor(np.maximum(n[a][:, None], n[b]) * share + 1e-9)
+        missing = np.maximum(held[a].sum(axis=1)[:, None], held[b].sum(axis=1)) - common
+        hit = (missing <= most) & (np.abs(n[a][:, None] - n[b]) <= most) & (component[a][:, None] != component[b])
+        row, column = np.nonzero(hit)
+        one, two = ids[a][row], ids[b][column]
+        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two)})
+
+    return facing.join(bins, "text_id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The class of near copies of every document; one result row per input row.
 
@@ -140,8 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Copies are one text from the start. In each group with a common key all texts are
     compared with two of them, the smallest and the largest id, which finds the links
     of a group of thousands without making all its pairs. Groups whose texts are then
-    still in different classes are compared again with other texts drawn for each
-    key, until a round finds nothing new.
+    still in different classes are compared once more with other texts drawn for each
+    key. Then every pair that has a common key, but is still in different classes, is
+    compared.
     """
     rows = with_row_key(docs).select(ROW, F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -155,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = staged(keyed.join(shared, "key").distinct(), "shared-keys")
     pairs = members.select("text_id", F.explode(F.array("low", "high")).alias("hub"))
     links, known, classes = None, None, None
-    while True:
+    for _ in range(2):
         pairs = pairs.where("text_id != hub").select(
             F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b")
         ).distinct()
@@ -164,8 +214,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = staged(pairs, "candidates")
         known = pairs if known is None else known.unionByName(pairs)
         found = staged(similar_pairs(pairs, texts, similarity), "similar")
-        if links is not None and found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links)
         placed = members.select("key", "text_id").join(classes, F.col("text_id") == F.col("node"), "left").select(
@@ -179,6 +227,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = placed.join(hubs, "key").select(
             "text_id", F.explode(F.expr("filter(array(if(component != c1, h1, NULL), if(component != c2, h2, NULL)), h -> h IS NOT NULL)")).alias("hub")
         )
+    apart = staged(placed.join(hubs, "key", "left_semi"), "apart")
+    pairs = possible_pairs(apart, texts, similarity).join(known, ["a", "b"], "left_anti")
+    found = staged(similar_pairs(staged(pairs, "candidates"), texts, similarity), "similar")
+    if not found.isEmpty():
+        classes = connected_components(links.unionByName(found))
     placed = sketches.select(ROW, "doc_id", "text_id", "n_words").join(
         classes, F.col("text_id") == F.col("node"), "left"
     ).withColumn("component", F.coalesce("component", "text_id"))

@@ -72,6 +72,17 @@ def test_near_duplicates_link_edits_and_not_shared_passages(spark):
     assert found[None] == (87, 2, False) and found[87] == (87, 2, True)
 
 
+def test_near_duplicates_that_share_only_a_common_passage(spark):
+    draw = random.Random(7)
+    passage, pairs = words(draw, 300), []
+    for i in range(60):
+        own = words(draw, 100)
+        edited = [w if at % 4 else words(draw, 1)[0] for at, w in enumerate(own)]  # no five words in a row stay
+        pairs += [(i, " ".join(passage + own)), (100 + i, " ".join(passage + edited))]
+    found = near_duplicates(docs(spark, pairs)).collect()
+    assert {r["doc_id"]: (r["class_id"], r["class_size"]) for r in found} == {i: (i % 100, 2) for i, _ in pairs}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (2, 1)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
