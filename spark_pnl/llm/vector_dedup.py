@@ -3,8 +3,8 @@
 Every vector keeps a list of its nearest neighbours by cosine. First lists come from
 blocks of vectors that lie on the same sides of random planes. Then the lists are
 refined: the neighbours of a vector are compared with each other, as they are likely
-neighbours too, until hardly any list changes and an audit against all vectors finds
-the wanted links. A list that is full of links may miss some, among them the only
+neighbours too, until a round finds no new link and an audit against all vectors finds
+the wanted links. Should that take too many rounds, all links are searched exactly. A list that is full of links may miss some, among them the only
 one that leads to another group. So the links of such vectors with other groups are
 searched exactly before groups are final; then the vectors are compared with their
 whole group, tile by tile, and only the counts are kept.
@@ -152,9 +152,14 @@ def neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame, cosine: float =
 
 
 def sampled_links(nodes: DataFrame, graph: DataFrame, cosine: float) -> DataFrame:
-    """All links of a sample of nodes, 200 at most, which are compared with every vector."""
+    """All links of a sample of nodes, which are compared with every vector.
+
+    Up to 200 are drawn among nodes with a near neighbour, where most links are, and up
+    to 200 among all, as a node may have lost its only one.
+    """
     sample = nodes.join(graph.where(F.col("cosine") >= cosine * 0.9).select("node").distinct(), "node", "left_semi")
-    drawn = sample.orderBy(F.xxhash64("node", F.lit(5))).limit(AUDIT).collect()
+    turn = F.xxhash64("node", F.lit(5))
+    drawn = sample.orderBy(turn).limit(AUDIT).unionByName(nodes.orderBy(turn).limit(AUDIT)).dropDuplicates(["node"]).collect()
     asked: dict[int, list] = {}
     for r in drawn:
         asked.setdefault(len(r["vector"]), []).append(r)
@@ -347,13 +352,16 @@ def near_duplicate_vectors(
         graph = staged(nearest(graph.unionByName(better), cosine), "neighbours")
         recall = audit(plain, graph, cosine)
         report(done, recall)
-        if recall >= RECALL and n_new <= 0.001 * nodes.count():
+        settled = recall >= RECALL and n_new == 0
+        if settled:
             break
     links = staged(links.select("node", "other").distinct(), "vector-links")
-    between = links_between_groups(grouped(nodes, links), full_lists(graph, cosine), cosine)
+    asked = full_lists(graph, cosine) if settled else nodes.select("node")
+    between = links_between_groups(grouped(nodes, links), asked, cosine)
     links = staged(links.unionByName(between).distinct(), "vector-links")
     placed = grouped(nodes, links)
-    full = links.groupBy("node").count().where(F.col("count") >= NEIGHBOURS).join(placed, "node").select("group").distinct()
+    full = links.groupBy("node").count().where(F.col("count") >= (NEIGHBOURS if settled else 1))
+    full = full.join(placed, "node").select("group").distinct()
     crowded = placed.join(full, "group", "left_semi").select("group", "node", "weight", "vector")
     sides = links.select("node", "other").unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
     listed = sides.distinct().join(nodes.select(F.col("node").alias("other"), "weight"), "other").groupBy("node").agg(

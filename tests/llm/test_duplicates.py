@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 
+from spark_pnl.llm import vector_dedup
 from spark_pnl.llm.components import connected_components
 from spark_pnl.llm.exact_dedup import CuckooFilter, exact_duplicates, text_digests, update_index
 from spark_pnl.llm.near_dedup import near_duplicates
@@ -128,3 +129,14 @@ def test_one_pair_joins_two_crowds_of_vectors(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
         i: (links[i].sum() - 1, i // 1402 * 1402) for i in range(len(data))
     }
+
+
+def test_vector_links_are_whole_when_the_lists_do_not_settle(spark, monkeypatch):
+    first_lists = vector_dedup.first_lists
+    monkeypatch.setattr(vector_dedup, "first_lists", lambda nodes, cosine: first_lists(nodes, cosine, trees=1))
+    monkeypatch.setattr(vector_dedup, "MAX_ROUNDS", 1)
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(1000, 32))
+    data = [(i, (centres[i % 1000] + draw.normal(size=32) * 0.05).tolist(), 0) for i in range(2000)]
+    found = near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, i % 1000) for i in range(2000)}
