@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_pnl.llm import (
-    exact_dedup, language_id, near_dedup, packing, source_mix, token_counts, token_files, toxicity, url_rules, vector_dedup,
+    exact_dedup, language_id, near_dedup, packing, personal_data, source_mix, token_counts, token_files, toxicity, url_rules, vector_dedup,
 )
 from spark_pnl.llm.rows import ROW
 from spark_pnl.session import new_run_dir
@@ -114,3 +114,14 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     return source_mix.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "epochs", "part"
     )
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: how much of each kind has a known form, a digest
+    of these spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, base, "documents", ["doc_id", "text"]))
+    counts = [personal_data.count_kind("known", k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.span_list(F.col("known")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )

@@ -18,6 +18,7 @@ from spark_pnl.session import staged
 
 MAX_REPEATS = 3
 KEY_BUCKETS = 4096
+QUALITY_STEPS = [1.0, 0.4, 0.15, 0.05]
 
 
 def word_count(text: Column) -> Column:
@@ -96,8 +97,10 @@ def mix_sources(
         ROW, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         word_count(text).alias("size"), (-F.log(uniform) / quality(text)).alias("key"),
     )
-    # 1 - exp(-key) spreads the keys of a source of quality 1 evenly over the buckets
-    bucket = F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * F.lit(KEY_BUCKETS)).cast("int")
+    # 1 - exp(-key * q) spreads the keys of a source of quality q evenly over the buckets;
+    # the mean over several q spreads those of any quality
+    spread = sum(F.lit(1.0) - F.exp(-F.col("key") * F.lit(q)) for q in QUALITY_STEPS) / len(QUALITY_STEPS)
+    bucket = F.floor(spread * F.lit(KEY_BUCKETS)).cast("int")
     sized = staged(sized.withColumn("bucket", bucket), "mix-sizes")
 
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -126,25 +129,16 @@ def mix_sources(
     )
 
 
-def mixed_rows(docs: DataFrame, mix: DataFrame, text_col: str = "text") -> DataFrame:
+def mixed_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix, as often as it takes them, with the columns of ``docs``.
 
-    ``docs`` carries ``_row_key``. A document that the mix takes in part comes with the
-    words that it takes.
+    ``docs`` carries ``_row_key``. Documents stay whole: the one that the mix takes in
+    part comes once more if that is nearer to the target of its source, else not.
     """
-    whole = F.array_repeat(F.lit(None).cast("long"), F.col("_mix_epochs").cast("int"))
-    again = F.when(F.col("_mix_part") == F.col("_mix_size"), F.array(F.lit(None).cast("long"))).otherwise(F.array("_mix_part"))
-    takes = F.when(F.col("_mix_part") > 0, F.concat(whole, again)).otherwise(whole)
-    # a text cut where a word ends: each piece is a word with the white space before it
-    pieces = F.split(F.col(text_col), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    first = F.array_join(F.slice(pieces, F.lit(1), F.col("_mix_words").cast("int")), "")
-    cut = F.when(F.col("_mix_words").isNull(), F.col(text_col)).otherwise(first)
-    picked = mix.where("taken > 0").select(
-        ROW, F.col("epochs").alias("_mix_epochs"), F.col("part").alias("_mix_part"), F.col("size").alias("_mix_size")
-    )
+    times = (F.col("epochs") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")).cast("int")
+    picked = mix.where("taken > 0").select(ROW, times.alias("_mix_times")).where("_mix_times > 0")
     return (
         docs.join(picked, ROW)
-        .withColumn("_mix_words", F.explode(takes))
-        .withColumn(text_col, cut)
-        .drop(ROW, "_mix_epochs", "_mix_part", "_mix_size", "_mix_words")
+        .withColumn("_mix_times", F.explode(F.sequence(F.lit(1), F.col("_mix_times"))))
+        .drop(ROW, "_mix_times")
     )

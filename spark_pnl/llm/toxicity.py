@@ -26,6 +26,7 @@ from spark_pnl.llm.encoding import byte_batches
 from spark_pnl.llm.rows import text_or_empty
 
 MAX_TOXIC, MAX_CLEAN = 1_500, 3_000
+MAX_CHARS = 50_000_000
 WEIGHTS = 2**18
 WORD = re.compile(r"[^ \t\n\x0b\x0c\r]+")
 
@@ -152,15 +153,40 @@ def expected_toxic(
     return np.diff(np.append(0.0, np.cumsum(p))[bounds]), p
 
 
+MODEL = "weights binary, steps array<double>, slope double, offset double"
+
+
+def _fit_rows(batches: Iterator[pa.RecordBatch], shares: tuple[float, float], max_chars: int) -> Iterator[pa.RecordBatch]:
+    """Fit on the rows of one task, leaving out texts beyond ``max_chars`` in all."""
+    texts, toxic, left = [], [], max_chars
+    for batch in batches:
+        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
+            size = len(text.as_py())
+            if size <= left:
+                left -= size
+                texts.append(text.as_py())
+                toxic.append(label == 1)
+    model = fit(texts, toxic, shares)
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array([model.weights.astype("<f8").tobytes()], pa.binary()), pa.array([model.steps.ravel().tolist()]),
+            pa.array([model.slope]), pa.array([model.offset]),
+        ],
+        ["weights", "steps", "slope", "offset"],
+    )
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "toxic", max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN,
+    label_col: str = "toxic", max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN, max_chars: int = MAX_CHARS,
 ) -> ToxicityModel:
     """Fit a model on at most ``max_toxic`` toxic and ``max_clean`` clean documents.
 
-    They are drawn by a hash of the id among all labelled ones and come to the driver,
-    which bounds what it holds. Labels other than 0 and 1 and NULL ids are left out;
-    of several labels for an id the highest counts.
+    They are drawn by a hash of the id among all labelled ones. One task fits the
+    model and only its weights come to the driver; what the task holds is bounded by
+    ``max_chars``, the characters of all its texts: a text that no longer fits is left
+    out whole. Labels other than 0 and 1 and NULL ids are left out; of several labels
+    for an id the highest counts.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(
         F.col(id_col).alias("id")
@@ -170,13 +196,18 @@ def train_toxicity(
     drawn = known.where("toxic = 1").orderBy(turn).limit(max_toxic).unionByName(
         known.where("toxic = 0").orderBy(turn).limit(max_clean)
     )
-    rows = (
+    shares = (min(1.0, max_clean / n.get(0, 1)), min(1.0, max_toxic / n.get(1, 1)))
+    sample = (
         docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-        .join(F.broadcast(drawn), "id").select("id", "text", "toxic").collect()
+        .join(F.broadcast(drawn), "id").select("id", "text", "toxic")
+        .repartition(1).sortWithinPartitions(turn, "id", "text").select("text", "toxic")
+    )
+    found = sample.mapInArrow(lambda b: _fit_rows(b, shares, max_chars), MODEL).first()
+    if found is None:  # no rows, no task
+        return fit([], [])
+    return ToxicityModel(
+        np.frombuffer(found["weights"], "<f8"), np.array(found["steps"]).reshape(2, 2), found["slope"], found["offset"]
     )
-    rows.sort(key=lambda r: (r["id"], r["text"]))
-    shares = (min(1.0, max_clean / n.get(0, 1)), min(1.0, max_toxic / n.get(1, 1)))
-    return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows], shares)
 
 
 def _spans(text: str, likely: np.ndarray) -> list[dict]:

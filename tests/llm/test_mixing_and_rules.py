@@ -46,7 +46,11 @@ def test_mix_meets_targets_and_repeats_whole_passes(spark):
     keyed = with_row_key(table)
     out = mixed_rows(keyed, mix_sources(table))
     assert out.columns == table.columns
-    assert sum(len((r["text"] or "").split()) for r in out.collect()) == sum(r["taken"] for r in found)
+    texts, size = {t for _, t, _ in rows}, lambda r: len((r["text"] or "").split())
+    for source in ("a", "b", None):  # whole documents, as near to the target as the last one allows
+        own = [r for r in out.collect() if r["source"] == source]
+        target = next(r["target"] for r in found if r["source"] == source)
+        assert {r["text"] for r in own} <= texts and abs(sum(map(size, own)) - target) <= 30.5
 
 
 RULES = [("com", "/", "allow"), ("Example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
