@@ -8,7 +8,6 @@ into sequences of tokens. Every stage reads what its predecessor kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spark_pnl.llm import exact_dedup, jobs, near_dedup, packing, source_mix, toxicity
 from spark_pnl.llm.rows import ROW, keep_rows, with_row_key
@@ -34,12 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat or thin out the documents of each source to meet its share.
-
-    The number of characters follows the text where a document is taken in part.
-    """
-    mixed = source_mix.mixed_rows(with_row_key(docs), source_mix.mix_sources(docs))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
+    """Repeat or thin out the whole documents of each source to meet its share."""
+    return source_mix.mixed_rows(with_row_key(docs), source_mix.mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
