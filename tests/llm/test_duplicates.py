@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from spark_pnl.llm import vector_dedup
+from spark_pnl.llm import near_dedup, vector_dedup
 from spark_pnl.llm.components import connected_components
 from spark_pnl.llm.exact_dedup import CuckooFilter, exact_duplicates, text_digests, update_index
 from spark_pnl.llm.near_dedup import near_duplicates
@@ -84,6 +84,48 @@ def test_near_duplicates_that_share_only_a_common_passage(spark):
     assert {r["doc_id"]: (r["class_id"], r["class_size"]) for r in found} == {i: (i % 100, 2) for i, _ in pairs}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_alignment_against_full_tables():
+    draw = random.Random(8)
+    pairs = []
+    for _ in range(500):
+        a = draw.choices(range(2048, 2060), k=draw.randrange(40))
+        b = [x for x in a for x in draw.choice([[x]] * 8 + [[], [x, 2050], [2051]])]
+        pairs.append((a, b, draw.randrange(12)))
+    found = near_dedup.within_edits(*([np.array(p[i], "<u2") for p in pairs] for i in (0, 1)), np.array([p[2] for p in pairs]))
+    assert found.tolist() == [edits(a, b) <= most for a, b, most in pairs]
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    """Texts with up to a twentieth of their words changed, some in a group with a common passage."""
+    draw = random.Random(9)
+    passage, texts = words(draw, 90), []
+    for i in range(120):
+        text = words(draw, 60) + (passage if i % 2 else words(draw, 60))
+        rate = draw.choice([0.01, 0.02, 0.05])
+        texts += [text, [w if draw.random() > rate else words(draw, 1)[0] for w in text]]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    near = {(i, j) for i in range(240) for j in range(i + 1, 240)
+            if len(set(texts[i]) & set(texts[j])) > 80 and edits(texts[i], texts[j]) <= 0.2 * max(len(texts[i]), len(texts[j]))}
+    linked = {(i, j) for i in found for j in found if i < j and found[i] == found[j]}
+    assert linked <= near and len(linked) >= 0.95 * len(near) >= 110
+
+
+def test_near_duplicates_without_spaces(spark):
+    draw = random.Random(10)
+    one, other = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(2))
+    found = near_duplicates(docs(spark, [(1, one), (2, one[:1000] + "\u4e00" + one[1001:]), (3, other)])).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (2, 1)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
