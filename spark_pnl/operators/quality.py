@@ -108,13 +108,17 @@ def split_invalid_postings(gl: DataFrame, accounts: DataFrame, entities: DataFra
     """Write the ledger once, partitioned by ``status``, and return the ``clean`` lines,
     unchanged, and the ``quarantined`` ones with their ``reasons``. Either may be empty.
     """
-    flagged = flag_invalid_postings(gl, accounts, entities)
+    return write_by_status(flag_invalid_postings(gl, accounts, entities), out_dir)
+
+
+def write_by_status(flagged: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write lines with ``reasons`` once, partitioned by ``status``, and read both parts back."""
     status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
     split = flagged.withColumn("status", status)
     split.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    written = gl.sparkSession.read.schema(split.schema).parquet(out_dir)
+    written = flagged.sparkSession.read.schema(split.schema).parquet(out_dir)
     return {
-        "clean": written.where("status = 'clean'").select(*gl.columns),
+        "clean": written.where("status = 'clean'").drop("reasons", "status"),
         "quarantined": written.where("status = 'quarantined'").drop("status"),
     }
 
