@@ -228,63 +228,33 @@ def _group_sums_by_year(gl: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def variance_bridge(gl: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Walk from Budget to Actual per year: a Budget step, one step per P&L group in
-    the order of its smallest sort_order, and an Actual step, with running values."""
-    per = _group_sums_by_year(gl, accounts)
+    """Walk from Budget to Actual per year: a Budget step, one step per P&L group of the
+    chart of accounts in the order of its smallest sort_order, and an Actual step, with
+    running values."""
     money = "decimal(28,2)"
-    aggs = [
-        F.coalesce(F.sum("b"), F.lit(0)).cast(money).alias("budget_total"),
-        F.coalesce(F.sum("a"), F.lit(0)).cast(money).alias("actual_total"),
-    ]
-    for g in PNL_GROUP_ORDER:
-        is_g = F.col("pnl_group") == g
-        delta = F.coalesce(F.sum(F.when(is_g, F.col("a"))), F.lit(0)) - F.coalesce(
-            F.sum(F.when(is_g, F.col("b"))), F.lit(0)
-        )
-        aggs.append(delta.cast(money).alias(f"d_{g}"))
-    yearly = per.groupBy("year").agg(*aggs)
-    order = (
-        accounts.groupBy("pnl_group").agg(F.min("sort_order").alias("min_sort"))
-        .where(F.col("pnl_group").isin(PNL_GROUP_ORDER))
-    )
-    steps = yearly.select(
-        "year",
-        "budget_total",
-        "actual_total",
-        F.inline(F.array(*[F.struct(F.lit(g).alias("pnl_group"), F.col(f"d_{g}").alias("delta")) for g in PNL_GROUP_ORDER])),
-    ).join(F.broadcast(order), "pnl_group")
-    w = Window.partitionBy("year").orderBy("min_sort", "pnl_group")
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    groups = steps.select(
-        "year",
-        (F.row_number().over(w) + 1).alias("step_order"),
-        F.col("pnl_group").alias("step_label"),
-        F.col("delta").cast(money).alias("delta"),
-        (F.col("budget_total") + F.sum("delta").over(w_run) - F.col("delta")).cast(money).alias("start_value"),
-        (F.col("budget_total") + F.sum("delta").over(w_run)).cast(money).alias("end_value"),
-    )
-    n_groups = len(PNL_GROUP_ORDER)
-    ends = yearly.select(
-        "year",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit(1).alias("step_order"), F.lit("Budget").alias("step_label"),
-                    F.col("budget_total").alias("delta"), F.lit(0).cast(money).alias("start_value"),
-                    F.col("budget_total").alias("end_value"),
-                ),
-                F.struct(
-                    F.lit(n_groups + 2).alias("step_order"), F.lit("Actual").alias("step_label"),
-                    F.col("actual_total").alias("delta"), F.lit(0).cast(money).alias("start_value"),
-                    F.col("actual_total").alias("end_value"),
-                ),
-            )
-        ),
-    )
-    return ends.unionByName(groups).select(
-        "year", F.col("step_order").cast("int"), "step_label", "delta", "start_value", "end_value"
+    order = accounts.groupBy("pnl_group").agg(F.min("sort_order").alias("first")).orderBy("first", "pnl_group")
+    groups = [r["pnl_group"] for r in order.collect()]  # a handful of headings
+    zero = F.lit(0).cast(money)
+    total = lambda c: F.coalesce(F.sum(c), zero).cast(money)
+    delta = F.coalesce("a", zero) - F.coalesce("b", zero)
+    yearly = _group_sums_by_year(gl, accounts).groupBy("year").agg(
+        total("b").alias("budget"), total("a").alias("actual"),
+        *[total(F.when(F.col("pnl_group").eqNullSafe(F.lit(g)), delta)).alias(f"_{i}") for i, g in enumerate(groups)],
     )
 
+    def step(number: int, label: str, delta: Column, start: Column) -> Column:
+        return F.struct(
+            F.lit(number).alias("step_order"), F.lit(label).alias("step_label"), delta.cast(money).alias("delta"),
+            start.cast(money).alias("start_value"), (start + delta).cast(money).alias("end_value"),
+        )
+
+    steps, reached = [step(1, "Budget", F.col("budget"), zero)], F.col("budget")
+    for i, group in enumerate(groups):
+        steps.append(step(i + 2, group, F.col(f"_{i}"), reached))
+        reached = (reached + F.col(f"_{i}")).cast(money)
+    steps.append(step(len(groups) + 2, "Actual", F.col("actual"), zero))
+    return yearly.select("year", F.inline(F.array(*steps)))
+
 
 def pnl_matrix(gl: DataFrame, accounts: DataFrame) -> DataFrame:
     """Actual, Budget, variance and variance % at every level of the account

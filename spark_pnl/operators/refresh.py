@@ -99,6 +99,28 @@ def content_id(rows: DataFrame) -> str:
     return f"{found[0]}-{found[1] or 0}"
 
 
+def in_partitions(rows: DataFrame, part_cols: list[str]) -> Column:
+    """A filter on the partitions that ``rows`` fall into, written out as values.
+
+    There are at most as many as the table has partitions. Written out, they let the
+    scan skip all other folders; NULL is a value of its own.
+    """
+    *outer, last = part_cols
+    found: dict[tuple, list] = {}
+    for r in rows.select(*part_cols).distinct().collect():
+        found.setdefault(tuple(r[c] for c in outer), []).append(r[last])
+    either = F.lit(False)
+    for values, lasts in found.items():
+        known = [v for v in lasts if v is not None]
+        cond = F.col(last).isin(known) if known else F.lit(False)
+        if len(known) < len(lasts):
+            cond = cond | F.col(last).isNull()
+        for c, v in zip(outer, values):
+            cond = (F.col(c).isNull() if v is None else F.col(c) == v) & cond
+        either = either | cond
+    return either
+
+
 def apply_deliveries(
     incoming: DataFrame,
     table: str,
@@ -107,6 +129,7 @@ def apply_deliveries(
     staging_root: str,
     version: str = "loaded_at",
     batch_id: str | None = None,
+    again_from: Column | None = None,
 ) -> str:
     """Apply one batch of deliveries to the versioned table at ``table``.
 
@@ -114,7 +137,8 @@ def apply_deliveries(
     from a row (year of the month and a source bucket for the ledger, a source
     bucket for workbooks); only partitions holding a touched key are rewritten.
     ``batch_id`` must be the same when a batch is applied again; by default it
-    follows from the batch's rows. Returns the staging folder used.
+    follows from the batch's rows. Rows that ``again_from`` selects come again with this
+    batch, whichever one brought them first. Returns the staging folder used.
     """
     spark = incoming.sparkSession
     batch_id = batch_id or content_id(incoming)
@@ -127,10 +151,9 @@ def apply_deliveries(
         spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(*part_cols).parquet(table)
         return staging
     stored = spark.read.parquet(table).select(*cols)
-    # Touched partitions are few (years x source buckets at most); NULL is a value.
-    touched = F.broadcast(inc.select(*part_cols).distinct()).alias("p")
-    st = stored.alias("st")
-    stored_touched = st.join(touched, _null_safe_join_cond(st, touched, part_cols), "left_semi")
+    stored_touched = stored.where(in_partitions(inc, part_cols))
+    if again_from is not None:
+        stored_touched = stored_touched.where(~F.coalesce(again_from, F.lit(False)))
     inc_newest = inc.groupBy(*key).agg(F.max(version).alias("_inc_newest"))
     st_newest = stored_touched.groupBy(*key).agg(F.max(version).alias("_st_newest"))
     # Stored rows survive when their key is untouched, the store is newer, or another

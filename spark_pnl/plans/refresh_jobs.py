@@ -64,21 +64,23 @@ def apply_in_batches(
     under ``root/_progress``; returns the table folder.
 
     A run in the same folder first repeats a batch that was planned but not
-    finished, with the arrival times it had, and then takes what arrived later than
-    all finished batches.
+    finished, with the arrival times it had, and then goes on from the newest time of
+    all finished batches. Another file of a delivery may have come with just that time,
+    so each batch starts at the time at which the one before it ended, and replaces the
+    stored rows of that time.
     """
     table = os.path.join(root, "table")
     log = os.path.join(root, "_progress")
     done, batches = refresh.logged_batches(spark, log)
     reached = max([b[2] for b in batches] + ([done] if done is not None else []), default=None)
-    cuts = arrival_cuts(deliveries, n_batches, reached)
-    batches += [(f"upto-{hi}", lo, hi) for lo, hi in zip([reached, *cuts], cuts)]
+    cuts = arrival_cuts(deliveries, n_batches, reached and reached - 1)
+    batches += [(f"from-{lo}-upto-{hi}", lo, hi) for lo, hi in zip([reached, *cuts], cuts)]
     for batch in batches:
         batch_id, after, upto = batch
         refresh.record_progress(spark, log, batch, "planned")
         refresh.apply_deliveries(
-            deliveries.where(arrived(after, upto)), table, key, partitions, os.path.join(root, "_staging"),
-            batch_id=batch_id,
+            deliveries.where(arrived(after and after - 1, upto)), table, key, partitions, os.path.join(root, "_staging"),
+            batch_id=batch_id, again_from=F.col("loaded_at") == F.timestamp_micros(F.lit(after)) if after else None,
         )
         if after_batch is not None:
             after_batch(spark.read.parquet(table), batch_id)

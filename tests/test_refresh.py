@@ -3,6 +3,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from spark_pnl.operators import refresh
 from spark_pnl.plans import refresh_jobs
 from spark_pnl.sources.tables import gl_postings
@@ -62,8 +64,6 @@ def _partition_files(table):
 
 
 def test_resent_period_rewrites_only_its_partition(spark, sf001):
-    from pyspark.sql import functions as F
-
     deliveries = refresh.normalize_deliveries(gl_postings(spark, sf001))
     root = tempfile.mkdtemp(prefix="refresh-parts-")
     table = os.path.join(root, "t")
@@ -113,3 +113,32 @@ def test_stopped_refresh_resumes_with_new_deliveries(spark, sf001):
     table = refresh_jobs.apply_in_batches(spark, gl, *args)
     got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
     assert got == sorted(spark_rows(refresh.refresh_periods(gl_postings(spark, sf001))), key=repr)
+
+
+def test_second_file_with_the_same_arrival_time_is_not_lost(spark, sf001):
+    # arrival times cut to weeks, so that many deliveries share the newest one
+    gl = refresh.normalize_deliveries(gl_postings(spark, sf001))
+    gl = gl.withColumn("loaded_at", F.date_trunc("week", "loaded_at"))
+    newest = gl.agg({"loaded_at": "max"}).first()[0]
+    root = tempfile.mkdtemp(prefix="refresh-same-time-")
+    args = (root, refresh.PERIOD_KEY, refresh.ledger_partitions(), 2)
+    late = (gl["loaded_at"] == newest) & (gl["posting_id"] % 2 == 1)
+    assert gl.where(late).count() > 0
+    refresh_jobs.apply_in_batches(spark, gl.where(~late), *args)
+    for _ in range(2):  # the second run finds nothing new
+        table = refresh_jobs.apply_in_batches(spark, gl, *args)
+        got = sorted(spark_rows(spark.read.parquet(table).select(*refresh.LEDGER_COLUMNS)), key=repr)
+        assert got == sorted(spark_rows(refresh.current_versions(gl, refresh.PERIOD_KEY)), key=repr)
+
+
+def test_stored_partitions_are_found_by_their_values(spark, sf001):
+    gl = refresh.normalize_deliveries(gl_postings(spark, sf001))
+    parts = refresh.ledger_partitions()
+    table = os.path.join(tempfile.mkdtemp(prefix="refresh-values-"), "t")
+    gl.withColumns(parts).write.partitionBy(*parts).parquet(table)
+    some = gl.where("month_end_date IS NULL OR (month_end_date = '2024-06-30' AND posting_id % 7 = 0)").withColumns(parts)
+    stored = spark.read.parquet(table).where(refresh.in_partitions(some, list(parts)))
+    keys = lambda rows: {tuple(r) for r in rows.select(*parts).distinct().collect()}
+    assert keys(stored) == keys(some) and any(year is None for year, _ in keys(some))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
