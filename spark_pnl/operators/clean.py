@@ -307,6 +307,34 @@ def scan_table(grid: DataFrame, sheet_name: str = "sales extract") -> DataFrame:
     )
 
 
+def typed_rows(grid: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Rows of sheets with their header in the first row, as a table with these columns and types.
+
+    Columns are found by their header, wherever they stand, and a missing one is NULL.
+    Text stays as it is; other cells that don't fit their type are NULL.
+    """
+    header = grid.where("row_idx = 0").select(*SHEET, F.col("cells").alias("_names"))
+    rows = grid.where((F.col("row_idx") > 0) & (F.size(F.array_compact("cells")) > 0)).join(header, SHEET)
+
+    def cell(name: str, type_: str) -> Column:
+        at = F.array_position("_names", F.lit(name))
+        value = F.when(at > 0, F.get("cells", (at - 1).cast("int")))
+        if type_.startswith("decimal"):
+            scale = int(type_.rstrip(")").split(",")[1])
+            return F.round(value.try_cast("decimal(38,10)"), scale).try_cast(type_)
+        return value.try_cast(type_)
+
+    return rows.select(*[cell(name, type_).alias(name) for name, type_ in columns.items()])
+
+
+def take_in_statements(kept: DataFrame, submitted: DataFrame) -> DataFrame:
+    """The long fact after new statements came in: for each source, scenario and year with
+    submitted rows exactly these, else the kept ones; ``origin`` tells which."""
+    key = ["source", "scenario", "year"]
+    stay = kept.join(submitted.select(*key).distinct(), key, "left_anti")
+    return submitted.withColumn("origin", F.lit("submitted")).unionByName(stay.select(*submitted.columns, F.lit("kept").alias("origin")))
+
+
 def reconcile_statements_to_ledger(fact: DataFrame, gl: DataFrame) -> DataFrame:
     """Statement amounts (source as entity) against ledger amounts per entity,
     normalised scenario, month and stripped account code, as a full outer join

@@ -4,12 +4,15 @@ each source's latest workbook version, except the inventory of all versions."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, kpis, layout
+from ..operators import clean, kpis, layout, quality
 from ..session import new_run_dir, staged
-from ..sources.tables import gl_postings, sheet_cells
+from ..sources.tables import gl_postings, read_table, sheet_cells
 
 
 def current_grid(spark: SparkSession, base: str, stage: bool = False) -> DataFrame:
@@ -125,9 +128,13 @@ def clean_amounts(spark: SparkSession, base: str) -> DataFrame:
     return clean.clean_amounts(current_grid(spark, base))
 
 
-def clean_statements(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned wide statement rows."""
-    return clean.clean_statements(current_grid(spark, base))
+def clean_statements(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Cleaned wide statement rows; writes an error note for each statement that can't
+    be read to ``root/errors``."""
+    grid = current_grid(spark, base)
+    root = root or new_run_dir(spark, "clean-statements")
+    clean.statement_errors(grid).write.mode("overwrite").parquet(os.path.join(root, "errors"))
+    return clean.clean_statements(grid)
 
 
 def non_account_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -140,11 +147,49 @@ def count_row_types(spark: SparkSession, base: str) -> DataFrame:
     return clean.count_row_types(clean.clean_statements(current_grid(spark, base)))
 
 
-def statements_to_fact(spark: SparkSession, base: str) -> DataFrame:
-    """Long fact rows (account x month) from every statement sheet."""
+def write_statements(grid: DataFrame, root: str) -> DataFrame:
+    """Clean all statements of a grid, write every result under ``root`` and return the long fact.
+
+    Written tables: ``wide`` (cleaned rows), ``non_account`` (headings, subtotals and
+    other rows that the fact leaves out), ``fact``, ``summary`` (structure of each
+    statement) and ``errors`` (statements without an account row).
+    """
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(root, name)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    wide = write(clean.clean_statements(grid), "wide")
+    write(clean.non_account_rows(wide), "non_account")
+    write(clean.structure_summary(grid, wide), "summary")
+    write(clean.statement_errors(grid), "errors")
+    return write(clean.statements_to_fact(wide), "fact")
+
+
+def statements_to_fact(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Long fact rows (account x month) from every statement sheet; see :func:`write_statements`."""
     grid = current_grid(spark, base)
     layout.require_statement_sheets(layout.match_statement_sheets(grid))
-    return clean.statements_to_fact(clean.clean_statements(grid))
+    return write_statements(grid, root or new_run_dir(spark, "statements"))
+
+
+def take_in_submissions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The long fact after taking in the submitted statements that can be read.
+
+    Written under ``root``: ``submitted`` (all results on the submissions, with their
+    error notes), ``fact`` (the refreshed long fact, which is returned) and ``coverage``.
+    """
+    root = root or new_run_dir(spark, "submissions")
+    submitted = layout.latest_versions(read_table(spark, base, "submitted_sheets"))
+    new = write_statements(submitted, os.path.join(root, "submitted"))
+    kept = clean.statements_to_fact(clean.clean_statements(current_grid(spark, base)))
+    path = os.path.join(root, "fact")
+    clean.take_in_statements(kept, new).write.mode("overwrite").parquet(path)
+    fact = spark.read.parquet(path)
+    now = dt.datetime.now(dt.timezone.utc)
+    quality.coverage_report(fact, now).write.mode("overwrite").parquet(os.path.join(root, "coverage"))
+    return fact
 
 
 def structure_summary(spark: SparkSession, base: str) -> DataFrame:

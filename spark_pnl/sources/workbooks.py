@@ -14,6 +14,7 @@ row). ``source`` is the file name without extension, URL-decoded.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import re
@@ -62,7 +63,30 @@ def _text_of(el) -> str:
     return _unescape("".join(t.text or "" for t in el.iter(_q("t"))))
 
 
-def _sheet_rows(xml: bytes, shared: list[str], max_rows: int | None) -> tuple[dict[int, dict[int, str]], int]:
+# Built-in number formats that show dates or times
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_NOT_FORMAT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|_.|General')
+
+
+def date_styles(xml: bytes) -> set[int]:
+    """Numbers of the cell styles whose number format shows a date or time."""
+    root = ET.fromstring(xml)
+    codes = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(_q("numFmt"))}
+    dated = DATE_FORMATS | {i for i, code in codes.items() if re.search("[ymdhs]", _NOT_FORMAT.sub("", code), re.IGNORECASE)}
+    styles = root.find(_q("cellXfs"))
+    return {i for i, xf in enumerate(styles if styles is not None else []) if int(xf.get("numFmtId", 0)) in dated}
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """A day number as a date. Day 60, a 29 February 1900 that never was, reads as the day before."""
+    seconds = round(float(serial) * 86400)
+    days, rest = divmod(seconds, 86400)
+    first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+    when = first + dt.timedelta(days=days, seconds=rest)
+    return when.strftime("%Y-%m-%d" if not rest else "%Y-%m-%d %H:%M:%S")
+
+
+def _sheet_rows(xml: bytes, shared: list[str], max_rows: int | None, dated: set[int], from_1904: bool) -> tuple[dict[int, dict[int, str]], int]:
     root = ET.fromstring(xml)
     width = 0
     dim = root.find(_q("dimension"))
@@ -92,10 +116,14 @@ def _sheet_rows(xml: bytes, shared: list[str], max_rows: int | None) -> tuple[di
             elif kind == "inlineStr":
                 is_ = c.find(_q("is"))
                 value = _text_of(is_) if is_ is not None else ""
-            elif v is not None and v.text is not None:
-                value = _unescape(v.text)
-            else:
+            elif v is None or v.text is None:
                 continue
+            elif kind == "b":
+                value = "true" if v.text == "1" else "false"
+            elif kind in (None, "n") and int(c.get("s", 0)) in dated:
+                value = date_text(v.text, from_1904)
+            else:
+                value = _unescape(v.text)
             cells[col] = value
         if cells:
             rows[r] = cells
@@ -114,7 +142,10 @@ def parse_workbook(content: bytes, sheet_pattern: str | None = None, max_rows: i
         for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(_q("si")):
             shared.append(_text_of(si))
     targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
-    sheets = ET.fromstring(z.read("xl/workbook.xml")).find(_q("sheets"))
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    sheets, settings = book.find(_q("sheets")), book.find(_q("workbookPr"))
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    dated = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
     pattern = re.compile(sheet_pattern) if sheet_pattern else None
     for idx, sh in enumerate(sheets):
         name = sh.get("name")
@@ -122,7 +153,7 @@ def parse_workbook(content: bytes, sheet_pattern: str | None = None, max_rows: i
             continue
         target = targets[sh.get(f"{{{_REL}}}id")]
         part = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        rows, width = _sheet_rows(z.read(part), shared, max_rows)
+        rows, width = _sheet_rows(z.read(part), shared, max_rows, dated, from_1904)
         last = max(rows) if rows else -1
         for r in range(last + 1):
             cells = rows.get(r, {})

@@ -116,13 +116,13 @@ def test_stopped_refresh_resumes_with_new_deliveries(spark, sf001):
 
 
 def test_second_file_with_the_same_arrival_time_is_not_lost(spark, sf001):
-    # arrival times cut to weeks, so that many deliveries share the newest one
+    # arrival times cut to years, so that many deliveries share the newest one
     gl = refresh.normalize_deliveries(gl_postings(spark, sf001))
-    gl = gl.withColumn("loaded_at", F.date_trunc("week", "loaded_at"))
+    gl = gl.withColumn("loaded_at", F.date_trunc("year", "loaded_at"))
     newest = gl.agg({"loaded_at": "max"}).first()[0]
     root = tempfile.mkdtemp(prefix="refresh-same-time-")
     args = (root, refresh.PERIOD_KEY, refresh.ledger_partitions(), 2)
-    late = (gl["loaded_at"] == newest) & (gl["posting_id"] % 2 == 1)
+    late = (gl["loaded_at"] == newest) & (F.xxhash64("posting_id") % 2 == 0)
     assert gl.where(late).count() > 0
     refresh_jobs.apply_in_batches(spark, gl.where(~late), *args)
     for _ in range(2):  # the second run finds nothing new
