@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from spark_pnl.llm.rows import ROW, with_row_key
 
-SALTS = 32
-
 
 def split_url(url) -> tuple:
     """(host, path) columns of an address; both empty without ``://``.
@@ -58,7 +56,8 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url",
+    salts: int | None = None,
 ) -> DataFrame:
     """Judge every address by its longest fitting rule; one result row per input row.
 
@@ -70,21 +69,24 @@ def judge_urls(
     Repeated rows are judged alike, an empty table gives an empty result, and other
     columns of ``pages`` are ignored.
 
-    A page is compared at each level of its host, so it becomes a few rows; the
-    rules are copied to 32 salts, which spreads a host that holds a third of all
-    pages, and the sweep reads each partition once in order and keeps no rows.
+    A page is compared at the levels of its host that rules have, so it becomes a few
+    rows, however long its host is. The rules are copied to ``salts`` (by default the
+    number of shuffle partitions), which spreads a host that holds a third of all pages
+    over all tasks, and the sweep reads each partition once in order and keeps no rows.
     """
+    salts = salts or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     host, path = split_url(F.col(url_col))
     at = with_row_key(pages).select(ROW, F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     labels = F.split(reversed_host(F.col("host")), r"\.")
-    levels = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws(".", F.slice(labels, F.lit(1), n)))
+    levels = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth))), lambda n: F.concat_ws(".", F.slice(labels, F.lit(1), n)))
     sought = at.select(
         F.explode(levels).alias("level"), F.col("path").alias("start"),
-        F.pmod(F.xxhash64(ROW), F.lit(SALTS)).alias("salt"), F.struct(ROW, "page_id", "host", "path").alias("page"),
+        F.pmod(F.xxhash64(ROW), F.lit(salts)).alias("salt"), F.struct(ROW, "page_id", "host", "path").alias("page"),
         F.lit(None).cast("array<struct<n:int,outer:string,verdict:string,host:string>>").alias("open"),
     )
     opening = rule_stacks(rules).select(
-        "level", "start", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"),
+        "level", "start", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"),
         F.lit(None).cast(sought.schema["page"].dataType).alias("page"), "open",
     )
     sweep = Window.partitionBy("level", "salt").orderBy("start", F.col("page").isNotNull()).rowsBetween(

@@ -73,6 +73,7 @@ def test_rules_against_trying_each(spark):
     hosts = ["example.com", "WWW.example.com", "b.www.example.com", "xexample.com", "a.net", "b.a.net", "net", "", "com", "c.org:80"]
     paths = ["", "/", "/en", "/en/1", "/es/", "/es/x/deep/1", "/es/w", "/es/x?q=/en/", "#/en/", "?a://b/", "/\u00e9s/"]
     urls = [f"{draw.choice(['http', 'x'])}://{h}{p}" for h in hosts for p in paths] + [None, "", "no scheme", "a.net/es/"] * 2
+    urls += ["http://" + "a." * 200_000 + "net/es/1"]
     pages = spark.createDataFrame([(i, u, "x", 1) for i, u in enumerate(urls)], "page_id long, url string, rule string, level int")
     found = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string")).collect()
     assert sorted(tuple(r)[1:] for r in found) == sorted((i, *judged(u)) for i, u in enumerate(urls))
