@@ -18,7 +18,6 @@ from spark_pnl.session import staged
 
 MAX_REPEATS = 3
 KEY_BUCKETS = 4096
-QUALITY_STEPS = [1.0, 0.4, 0.15, 0.05]
 
 
 def word_count(text: Column) -> Column:
@@ -97,10 +96,8 @@ def mix_sources(
         ROW, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         word_count(text).alias("size"), (-F.log(uniform) / quality(text)).alias("key"),
     )
-    # 1 - exp(-key * q) spreads the keys of a source of quality q evenly over the buckets;
-    # the mean over several q spreads those of any quality
-    spread = sum(F.lit(1.0) - F.exp(-F.col("key") * F.lit(q)) for q in QUALITY_STEPS) / len(QUALITY_STEPS)
-    bucket = F.floor(spread * F.lit(KEY_BUCKETS)).cast("int")
+    # keys are about 1 in a source of quality 1 and 20 in one of quality 0.05; both spread well
+    bucket = F.floor(F.col("key") / (F.col("key") + F.lit(4.0)) * F.lit(KEY_BUCKETS)).cast("int")
     sized = staged(sized.withColumn("bucket", bucket), "mix-sizes")
 
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
