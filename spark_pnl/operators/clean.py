@@ -137,9 +137,9 @@ def count_row_types(wide: DataFrame) -> DataFrame:
     )
 
 
-def statements_to_fact(wide: DataFrame) -> DataFrame:
+def statements_to_fact(wide: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One long fact row per account row and month (Total and non-account rows
-    never appear); NULL amounts are kept, never imputed."""
+    never appear); NULL amounts are kept, never imputed. ``extra`` columns come along."""
     acct = wide.where(F.col("is_account_row"))
     months = F.inline(
         F.array(
@@ -149,7 +149,7 @@ def statements_to_fact(wide: DataFrame) -> DataFrame:
             ]
         )
     )
-    long = acct.select(*SHEET, "row_idx", "scenario", "year", "account", "line_item", months)
+    long = acct.select(*SHEET, "row_idx", "scenario", "year", "account", "line_item", *extra, months)
     start = F.make_date(F.col("year"), F.col("month_number"), F.lit(1))
     return long.select(
         *SHEET, "row_idx", "scenario", "year", "account", "line_item", "month",
@@ -159,9 +159,39 @@ def statements_to_fact(wide: DataFrame) -> DataFrame:
         F.last_day(start).alias("month_end_date"),
         quarter_label(start).alias("quarter"),
         F.date_format(start, "yyyy-MM").alias("year_month"),
+        *extra,
     )
 
 
+def recover_statements(grid: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The long fact of statements that the standard reading gives up on, and the sheets
+    that still give no rows, with an error note.
+
+    Blank columns at the left edge are skipped and all rows are read. An account is
+    found by its code, also behind letters or before '.0', or else by its label, if just
+    one account has it; ``found_by`` tells which.
+    """
+    info = statement_sheet_info(grid).where(~(F.col("width").isin(14, 15) & F.col("first_account_row").isNotNull()))
+    filled = F.array_position(F.transform("cells", lambda c: cell_text(c) != ""), F.lit(True))
+    rows = grid.join(info.select(*SHEET, "scenario", "year", "width"), SHEET).withColumn("_first", F.nullif(filled, F.lit(0)))
+    edges = rows.groupBy(*SHEET).agg(F.min("_first").cast("int").alias("_edge"))
+    rows = rows.join(edges, SHEET).where((F.col("width") - F.col("_edge") + 1).isin(14, 15))
+    cell = lambda i: F.get("cells", F.col("_edge") - 1 + i)
+    rows = rows.select(
+        *SHEET, "row_idx", "scenario", "year", cell(1).alias("line_item"),
+        F.nullif(F.regexp_extract(cell_text(cell(0)), r"^[A-Za-z-]*([0-9]{3,6})(?:\.0)?\z", 1), F.lit("")).alias("_code"),
+        F.lower(cell_text(cell(1))).alias("_label"), *[parse_amount(cell(i + 2)).alias(c) for i, c in enumerate(AMOUNT_COLS[:12])],
+    )
+    names = accounts.where(F.contains("account_name", F.lit(" - "))).select(
+        F.lower(F.regexp_extract("account_name", r"(?s)^.*? - (.*)$", 1)).alias("_label"), "account_code"
+    ).groupBy("_label").agg(F.min("account_code").alias("_named"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
+    found = rows.join(names, "_label", "left").withColumns({
+        "account": F.coalesce("_code", "_named"), "found_by": F.when(F.col("_code").isNotNull(), "code").otherwise("label"),
+    }).where("account IS NOT NULL").withColumn("is_account_row", F.lit(True))
+    errors = info.join(found.select(*SHEET).distinct(), SHEET, "left_anti").select(*SHEET, F.lit("no account found").alias("error"))
+    return statements_to_fact(found, ("found_by",)), errors
+
+
 def structure_summary(grid: DataFrame, wide: DataFrame) -> DataFrame:
     """One row per statement sheet: data start, shape, row counts, month columns,
     total flag and the first five account codes and labels; sorted by sheet."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import ratio
@@ -232,6 +232,45 @@ def restated_periods(gl: DataFrame) -> DataFrame:
     return out.select(*PERIOD, "account_code", "first_amount", "current_amount", change.cast(WIDER).alias("change"), "n_deliveries", "restated_at")
 
 
+def kpis_as_reported(gl: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Monthly KPIs as they stood at the end of each month in which lines arrived.
+
+    A delivery counts from the month of its arrival until the next one for its period.
+    Each is reduced to what it adds when it comes and takes away when it is replaced;
+    running sums over these few changes give every past state.
+    """
+    lines = cleaned_lines(gl, ["load_id", "source", "loaded_at", "month_end_date", "scenario", "entity", "account_code", "amount"])
+    arrival = lambda at: F.last_day(F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int")))
+    dates = sorted(r["as_of"] for r in gl.select(arrival("loaded_at").alias("as_of")).distinct().collect())  # one a month
+    kept = lines.where(F.col("month_end_date").isNotNull() & F.col("scenario").isin(PLAN_SCENARIOS))
+    checked = flag_invalid_postings(kept, accounts, entities).join(accounts.select("account_code", "pnl_group"), "account_code", "left")
+    good = F.size("reasons") == 0
+    groups = {"revenue": "Revenue", "cogs": "COGS", "opex": "Opex"}
+    values = [*groups, "n"]
+    parts = checked.groupBy(*PERIOD, "load_id", arrival("loaded_at").alias("as_of")).agg(
+        F.max("loaded_at").alias("loaded_at"), F.count_if(good).cast("decimal(28,0)").alias("n"),
+        *[F.coalesce(F.sum(F.when(good & (F.col("pnl_group") == g), F.col("amount"))), F.lit(0)).cast(MONEY).alias(k) for k, g in groups.items()],
+    )
+    newest = parts.groupBy(*PERIOD, "as_of").agg(F.max(F.struct("loaded_at", "load_id"))["load_id"].alias("load_id"))
+    newest = newest.withColumn("until", F.lead("as_of").over(Window.partitionBy(*PERIOD).orderBy("as_of")))
+    # a delivery may arrive in parts: those up to each date count
+    held = newest.join(parts.withColumnRenamed("as_of", "came"), [*PERIOD, "load_id"]).where("came <= as_of")
+    changes = held.select("month_end_date", "scenario", F.inline(F.array(
+        F.struct("as_of", *values), F.struct(F.col("until").alias("as_of"), *[(-F.col(v)).alias(v) for v in values])
+    ))).where("as_of IS NOT NULL").groupBy("month_end_date", "scenario", "as_of").agg(*[F.sum(v).alias(v) for v in values])
+    frame = changes.select("month_end_date", "scenario").distinct().select("*", F.explode(F.lit(dates)).alias("as_of"))
+    so_far = Window.partitionBy("month_end_date", "scenario").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    state = frame.join(changes, ["month_end_date", "scenario", "as_of"], "left").select(
+        "as_of", "month_end_date", "scenario", *[F.sum(v).over(so_far).alias(v) for v in values]
+    ).where("n > 0")
+    money = lambda c, name: c.cast(MONEY).alias(name)
+    gross = F.col("revenue") + F.col("cogs")
+    return state.select(
+        "as_of", "month_end_date", "scenario", money(F.col("revenue"), "revenue"), money(F.col("cogs"), "cogs"),
+        money(gross, "gross_profit"), money(F.col("opex"), "opex"), money(gross + F.col("opex"), "ebitda"),
+    )
+
+
 def delivery_status(gl: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """For every feed, calendar month and scenario: whether its delivery arrived, when, and how often."""
     lines = cleaned_lines(gl, ["load_id", "source", "loaded_at", "month_end_date", "scenario"])

@@ -63,6 +63,11 @@ def restated_periods(spark: SparkSession, base: str) -> DataFrame:
     return closing.restated_periods(gl_postings(spark, base))
 
 
+def kpis_as_reported(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly KPIs as they stood at each past month end."""
+    return closing.kpis_as_reported(*_inputs(spark, base))
+
+
 def delivery_status(spark: SparkSession, base: str) -> DataFrame:
     """Arrival of every expected ledger delivery."""
     return closing.delivery_status(gl_postings(spark, base))

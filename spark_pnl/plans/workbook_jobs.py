@@ -192,6 +192,15 @@ def take_in_submissions(spark: SparkSession, base: str, root: str | None = None)
     return fact
 
 
+def recover_submissions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The long fact of submitted statements that the standard reading gives up on;
+    writes an error note for each sheet that still gives no rows to ``root/errors``."""
+    grid = layout.latest_versions(read_table(spark, base, "submitted_sheets"))
+    fact, errors = clean.recover_statements(grid, read_table(spark, base, "accounts"))
+    errors.write.mode("overwrite").parquet(os.path.join(root or new_run_dir(spark, "recovered"), "errors"))
+    return fact
+
+
 def structure_summary(spark: SparkSession, base: str) -> DataFrame:
     """One summary row per statement sheet."""
     grid = current_grid(spark, base)

@@ -128,3 +128,20 @@ def test_price_and_volume_effects_by_hand(spark):
     ], "month_end_date date, entity string, product string, units decimal(18,2), avg_price decimal(18,2)")
     products = spark.createDataFrame([("A",)], "product string")
     assert [tuple(r) for r in closing.price_volume_bridge(sales, products).collect()] == [(2024, "A", 25.0, 10.0, 15.0, -1.0, 49.0)]
+
+
+def test_past_states_equal_closing_what_had_arrived(spark, sf001):
+    from pyspark.sql import functions as F
+
+    gl, accounts, entities = closing_jobs._inputs(spark, sf001)
+    reported = closing.kpis_as_reported(gl, accounts, entities)
+    dates = sorted({r.as_of for r in reported.select("as_of").distinct().collect()})
+    for as_of in (dates[3], dates[len(dates) // 2], dates[-1]):
+        arrived = gl.where(F.col("loaded_at") < F.lit(as_of + dt.timedelta(days=1)).cast("timestamp"))
+        fact = closing.closed_ledger(arrived, accounts, entities).join(accounts, "account_code")
+        total = lambda *groups: F.coalesce(F.sum(F.when(F.col("pnl_group").isin(*groups), F.col("amount"))), F.lit(0))
+        expected = fact.groupBy("month_end_date", "scenario").agg(
+            total("Revenue"), total("COGS"), total("Revenue", "COGS"), total("Opex"), total("Revenue", "COGS", "Opex")
+        )
+        found = reported.where(F.col("as_of") == F.lit(as_of)).drop("as_of")
+        assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected.collect()}

@@ -89,3 +89,23 @@ def test_raw_files_read_back_cell_by_cell(spark):
     assert len([f for f in os.listdir(file) if f.startswith("part-")]) == 1
     back = spark.read.csv(file, schema="a string, b string, c string, d string", multiLine=True, escape='"', nullValue="\\N")
     assert [tuple(r) for r in back.collect()][0] == (' lead "q" ', None, "", "a,b\nc")
+
+
+def test_statements_with_shifted_columns_and_odd_codes_are_recovered(spark):
+    from spark_pnl.operators.clean import recover_statements
+
+    months = [str(n) for n in range(1, 13)]
+    cells = [
+        [" ", None, None] + [None] * 12, [None, "AC-4001.0", " Product Sales"] + months, ["", None, " travel "] + months,
+        [None, "x", "Rent"] + months, [None, None, "Total"] + months,
+    ]
+    rows = [("A", "Actual P&L 2024", 0, i + 90, c) for i, c in enumerate(cells)]
+    rows += [("B", "Actual P&L 2024", 0, 0, ["4001", "Read as usual"] + months), ("C", "Actual P&L 2024", 0, 0, ["Nothing here"])]
+    grid = spark.createDataFrame(rows, "source string, sheet string, sheet_idx int, row_idx int, cells array<string>")
+    accounts = spark.createDataFrame(
+        [("4001", "Revenue - Sales"), ("6005", "Opex - Travel"), ("6003", "Opex - Rent"), ("6004", "Other - Rent")], "account_code string, account_name string"
+    )
+    fact, errors = recover_statements(grid, accounts)
+    found = {(r.source, r.row_idx, r.account, r.line_item, r.found_by) for r in fact.collect()}
+    assert found == {("A", 91, "4001", " Product Sales", "code"), ("A", 92, "6005", " travel ", "label")}
+    assert fact.count() == 24 and [r.source for r in errors.collect()] == ["C"]
