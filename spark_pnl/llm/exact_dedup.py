@@ -7,14 +7,16 @@ shard holds a cuckoo filter of short fingerprints and, behind it, the full diges
 of its live texts. A filter miss proves that a text is new; a hit is verified
 against the stored digests. A filter that overflows is rebuilt at twice the size
 from those digests. Digests can be withdrawn again, after which the same text
-counts as new.
+counts as new. The index finds the copies: a text reaches its shard once for each
+part of the input that holds it, and every time but the first is a verified hit.
+Shards that outgrow a task are split.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_pnl.llm.rows import ROW, text_or_empty, with_row_key
@@ -22,6 +24,8 @@ from spark_pnl.session import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 DIGESTS_PER_SHARD = 50_000
+# Parts of the input within which copies are counted before they go to the index.
+INPUT_PARTS = 1024
 SLOTS = 4
 MAX_KICKS = 200
 
@@ -109,11 +113,11 @@ def update_shard(rows: pa.Table) -> pa.Table:
     """Apply one shard's changes to its stored state; both arrive in ``rows``.
 
     Stored state: one row with the filter and one for each live digest, with
-    ``change`` NULL. Changes: -1 withdraws a text, 1 adds rows of one; withdrawals
-    come first.
+    ``change`` NULL. Without a stored filter, one is built from the live digests.
+    Changes: -1 withdraws a text, 1 adds rows of one; withdrawals come first.
     """
     live: dict[str, tuple[int, tuple]] = {}
-    index, changes = CuckooFilter(), []
+    index, changes = None, []
     for r in rows.to_pylist():
         best = (r["n_chars"], r["keep_id"], r["file"], r["at"])
         if r["change"] is not None:
@@ -122,6 +126,7 @@ def update_shard(rows: pa.Table) -> pa.Table:
             index = CuckooFilter(table=np.frombuffer(r["filter"], "<u2").reshape(-1, SLOTS).copy())
         else:
             live[r["digest"]] = (r["n_rows"], best)
+    index = index or CuckooFilter.of([_key(d) for d in live])
     for change, digest, n_rows, best in sorted(changes, key=lambda c: c[:2]):
         key = _key(digest)
         known = live.get(digest) if index.contains(key) else None
@@ -158,16 +163,26 @@ def update_index(
     """Add the texts of ``added`` (rows of :func:`text_digests`) to ``index``.
 
     ``withdrawn`` holds digests to delete first. ``shards`` sets the number of
-    shards of a new index (by default one for 50,000 rows); an existing index keeps
-    its own. Copies are summed before the shuffle, so a text that fills a third of
-    the corpus reaches its shard as a few rows. Returns the new index.
+    shards of a new index (by default one for 50,000 rows). When an index comes to
+    hold more than that, its shards are split in two, as often as needed, and their
+    filters are rebuilt from the stored digests. Copies are counted within each of
+    1,024 parts of the input files before the shuffle, so a text that fills a third of
+    the corpus reaches its shard as that many rows at most. Returns the new index.
     """
+    def shard(n: int) -> Column:
+        return F.pmod(F.conv(F.substring("digest", 17, 8), 16, 10).cast("long"), F.lit(n)).cast("int")
+
     if index is not None:
-        shards = index.agg(F.max("shard")).first()[0] + 1
+        had, n_live = index.agg(F.max("shard") + 1, F.count("digest")).first()
+        shards, rows = had, n_live + added.count()
+        while shards * DIGESTS_PER_SHARD < rows:
+            shards *= 2
+        if shards > had:
+            index = index.where("digest IS NOT NULL").withColumn("shard", shard(shards))
     elif not shards:
         shards = max(16, -(-added.count() // DIGESTS_PER_SHARD))
-    at = F.pmod(F.conv(F.substring("digest", 17, 8), 16, 10).cast("long"), F.lit(shards)).cast("int")
-    summed = added.groupBy("digest").agg(
+    at = shard(shards)
+    summed = added.groupBy("digest", F.pmod(f"{ROW}.file", F.lit(INPUT_PARTS)).alias("part")).agg(
         F.count("*").alias("n_rows"),
         F.min(
             F.struct(

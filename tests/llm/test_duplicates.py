@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from spark_pnl.llm import near_dedup, vector_dedup
+from spark_pnl.llm import exact_dedup, near_dedup, vector_dedup
 from spark_pnl.llm.components import connected_components
 from spark_pnl.llm.exact_dedup import CuckooFilter, exact_duplicates, text_digests, update_index
 from spark_pnl.llm.near_dedup import near_duplicates
@@ -51,6 +51,21 @@ def test_index_grows_and_withdraws(spark):
     assert sum(r["n_rows"] for r in live.collect()) == 400 + 650
 
 
+def test_full_shards_are_split_and_still_find_copies(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 100)
+    texts = text_digests(docs(spark, [(i, f"text {i}") for i in range(300)]))
+    index = update_index(texts, update_index(texts, shards=2), texts.where("doc_id >= 290"))
+    assert index.agg({"shard": "max"}).first()[0] == 7 and index.where("filter IS NOT NULL").count() == 8
+    assert {(r["keep_id"], r["n_rows"]) for r in index.where("digest IS NOT NULL").collect()} == {(i, 1 + (i < 290)) for i in range(300)}
+
+
+def test_index_merges_copies_from_many_files(spark, tmp_path):
+    rows = [(i, f"text {i % 7}") for i in range(80)]
+    docs(spark, rows).repartition(9).write.parquet(str(tmp_path / "docs"))
+    found = exact_duplicates(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in found} == {(i, i % 7, 12 if i % 7 < 3 else 11) for i in range(80)}
+
+
 def words(draw, n):
     return ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
 
