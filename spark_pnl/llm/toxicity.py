@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from spark_pnl.llm.encoding import byte_batches
 from spark_pnl.llm.rows import text_or_empty
@@ -253,7 +254,6 @@ def score_toxicity(
     is no shuffle.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), *keep, text_or_empty(text_col).alias("text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(
-        lambda b: _score(b, model), f"{kept}, score double, spans array<struct<start:int,end:int>>"
-    )
+    span = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
+    found = [StructField("score", DoubleType()), StructField("spans", ArrayType(span))]
+    return rows.mapInArrow(lambda b: _score(b, model), StructType(rows.schema.fields[:-1] + found))
