@@ -8,18 +8,22 @@ into sequences of tokens. Every stage reads what its predecessor kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spark_pnl.llm import exact_dedup, jobs, near_dedup, packing, source_mix, toxicity
-from spark_pnl.llm.rows import ROW, keep_rows, with_row_key
+from spark_pnl.llm.rows import keep_rows, with_row_key
 from spark_pnl.session import staged
 from spark_pnl.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the documents that score below 0.5; the labels under ``base`` train the model."""
-    keyed = with_row_key(docs)
-    scored = toxicity.score_toxicity(keyed, jobs.toxicity_model(spark, base), keep=(ROW,))
-    return keep_rows(keyed, scored.where("score < 0.5"))
+    """Keep the documents that score below 0.5; the labels under ``base`` train the model.
+
+    Each document travels with its score, so nothing is shuffled or joined.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("_document"))
+    scored = toxicity.score_toxicity(whole, jobs.toxicity_model(spark, base), keep=("_document",))
+    return scored.where("score < 0.5").select("_document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
