@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.money import ratio
 from ..functions.periods import CALENDAR_END, CALENDAR_START
 from ..functions.text import strip_ws
+from ..session import staged
 from .common import require_unique
 from .postings import headcount_drivers
 from .quality import PLAN_SCENARIOS, expected_periods, flag_invalid_postings
@@ -212,6 +213,56 @@ def full_year_outlook(fact: DataFrame) -> DataFrame:
     )
 
 
+def _middle(values: list[Column]) -> Column:
+    """Median of the values that aren't NULL."""
+    known = F.array_sort(F.filter(F.array(*values), lambda v: v.isNotNull()))
+    n = F.size(known)
+    return (F.get(known, F.floor((n - 1) / 2).cast("int")) + F.get(known, F.floor(n / 2).cast("int"))) / 2
+
+
+def forecast_actuals(fact: DataFrame) -> DataFrame:
+    """Actual of every entity and account for the next twelve months, with a back-test.
+
+    ``kind`` is 'forecast' for the twelve months after the last Actual month and
+    'backtest' for the twelve months up to it, which are forecast from earlier months only.
+
+    A month is forecast from the same calendar month of the last three years. Older years
+    are raised to the level of the last one by their typical (median) month-by-month
+    ratio, so that single odd months don't count, and the median of the three carries on
+    half of the yearly growth. A calendar month without history gets the median month of
+    the last year, and 0 if that year has no rows.
+    """
+    sums = staged(
+        fact.where("scenario = 'ACTUAL' AND month_end_date IS NOT NULL").groupBy("entity", "account_code", "month_end_date")
+        .agg(F.sum("amount").cast(MONEY).alias("amount")), "actual-months",
+    )
+    last = sums.agg(F.max("month_end_date")).scalar()
+    age = F.round(F.months_between(last, "month_end_date")).cast("int")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), (age - shift).alias("age")) for kind, shift in (("forecast", 0), ("backtest", 12))])
+    back, slot = F.floor(F.col("age") / 12), 12 - F.pmod("age", F.lit(12))
+    years = [F.max(F.when(back == i, F.col("amount"))).alias(name) for i, name in ((-1, "actual"), (0, "y1"), (1, "y2"), (2, "y3"))]
+    months = sums.select("*", F.inline(kinds)).where("kind = 'backtest' OR age >= 0").groupBy(
+        "entity", "account_code", "kind", slot.cast("int").alias("slot")
+    ).agg(*years, F.max("age").alias("oldest"))
+
+    def ratio_to(year: str) -> Column:
+        typical = F.median(F.try_divide(F.col("y1").cast("double"), F.col(year).cast("double")))
+        return F.when(typical > 0, typical).otherwise(1.0)
+
+    series = months.groupBy("entity", "account_code", "kind").agg(
+        ratio_to("y2").alias("r2"), ratio_to("y3").alias("r3"), F.median(F.col("y1").cast("double")).alias("level"),
+        F.max("oldest").alias("oldest"), F.map_from_entries(F.collect_list(F.struct("slot", F.struct("actual", "y1", "y2", "y3")))).alias("by_slot"),
+    ).where("oldest >= 0")
+    rows = series.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn("m", F.element_at("by_slot", F.col("slot")))
+    same_month = _middle([F.col("m.y1").cast("double"), F.col("m.y2").cast("double") * F.col("r2"), F.col("m.y3").cast("double") * F.col("r3")])
+    growth = 1 + (F.sqrt("r3") - 1) / 2
+    ahead = F.when(F.col("kind") == "forecast", F.col("slot")).otherwise(F.col("slot") - 12)
+    return rows.select(
+        "entity", "account_code", F.last_day(F.add_months(last, ahead)).alias("month_end_date"), "kind",
+        (F.coalesce(same_month, "level", F.lit(0.0)) * growth).alias("forecast"), F.col("m.y1").alias("last_year"), "m.actual",
+    )
+
+
 def restated_periods(gl: DataFrame) -> DataFrame:
     """What each resent period changed: amounts per account in its first and its newest delivery."""
     lines = cleaned_lines(gl, ["load_id", "source", "loaded_at", "month_end_date", "scenario", "account_code", "amount"])

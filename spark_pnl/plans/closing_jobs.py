@@ -58,6 +58,11 @@ def full_year_outlook(spark: SparkSession, base: str) -> DataFrame:
     return closing.full_year_outlook(closing.closed_ledger(*_inputs(spark, base)))
 
 
+def forecast_actuals(spark: SparkSession, base: str) -> DataFrame:
+    """Actual of every entity and account for the next twelve months, with a back-test."""
+    return closing.forecast_actuals(closing.closed_ledger(*_inputs(spark, base)))
+
+
 def restated_periods(spark: SparkSession, base: str) -> DataFrame:
     """What each resent ledger period changed."""
     return closing.restated_periods(gl_postings(spark, base))
