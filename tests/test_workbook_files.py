@@ -91,6 +91,17 @@ def test_raw_files_read_back_cell_by_cell(spark):
     assert [tuple(r) for r in back.collect()][0] == (' lead "q" ', None, "", "a,b\nc")
 
 
+def test_sheet_files_lie_where_spark_finds_them(spark):
+    from spark_pnl.sources.sheet_files import write_sheet_files
+
+    rows = [("A/B: 1% [x]", "q=1.csv", i, f'"{i}","a\n""b"') for i in range(20)] + [("B", "é 2.csv", 0, "")]
+    out = tempfile.mkdtemp(prefix="sheet-files-")
+    lines = spark.createDataFrame(rows, "source string, file_name string, row_idx int, value string").repartition(5)
+    assert set(spark_rows(write_sheet_files(lines, out, escape='"'))) == {("A/B: 1% [x]", "q=1.csv", 20), ("B", "é 2.csv", 1)}
+    back = spark.read.csv(out, multiLine=True, escape='"').where("source != 'B'")
+    assert sorted(spark_rows(back)) == sorted((str(i), 'a\n"b', "A/B: 1% [x]", "q=1.csv") for i in range(20))
+
+
 def test_statements_with_shifted_columns_and_odd_codes_are_recovered(spark):
     from spark_pnl.operators.clean import recover_statements
 
