@@ -14,8 +14,8 @@ Applying a batch of deliveries:
    row carries the id of the batch that brought it: when one delivery arrives in
    several batches, each adds its rows, and a batch applied again replaces only
    its own;
-4. write those partitions to a staging folder, then overwrite only them in the
-   table with dynamic partition overwrite (Spark stages and moves files on
+4. write those contents to a staging folder, then overwrite only their partitions
+   in the table with dynamic partition overwrite (Spark stages and moves files on
    commit), and record the batch in a progress log.
 
 The result depends only on which deliveries were applied, not on their order
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_scenario
+from .common import tasks_for
 
 PERIOD_KEY = ["source", "scenario", "month_end_date"]
 LEDGER_COLUMNS = [
@@ -50,8 +51,9 @@ def _null_safe_join_cond(left: DataFrame, right: DataFrame, keys: list[str]) ->
 def current_versions(rows: DataFrame, key: list[str], version: str = "loaded_at") -> DataFrame:
     """Rows whose ``version`` equals the newest version of their key (NULL key
     parts are values). The newest version per key is an aggregate joined back,
-    so a hot key never gathers its rows in one window partition."""
-    newest = rows.groupBy(*key).agg(F.max(version).alias("_newest"))
+    so a hot key never gathers its rows in one window partition. A hash join needs
+    only the keys in memory, where a merge join would sort all rows."""
+    newest = rows.groupBy(*key).agg(F.max(version).alias("_newest")).hint("shuffle_hash")
     n = newest.alias("n")
     r = rows.alias("r")
     cond = _null_safe_join_cond(r, n, key) & (F.col(f"r.{version}") == F.col("n._newest"))
@@ -68,14 +70,20 @@ def refresh_periods(gl: DataFrame) -> DataFrame:
     return current_versions(normalize_deliveries(gl), PERIOD_KEY)
 
 
+def _write_partitions(staged: DataFrame, table: str, partition_cols: list[str]) -> None:
+    """Overwrite ``table`` with the staged rows. The writer sorts all rows of a task, so
+    they are dealt out by partition first, a large partition to several tasks."""
+    dealt = staged.repartitionByRange(tasks_for(staged), *partition_cols, F.xxhash64(*staged.columns))
+    dealt.write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
+
+
 def _stage_and_overwrite(new_parts: DataFrame, table: str, partition_cols: list[str], staging: str) -> None:
     spark = new_parts.sparkSession
-    new_parts.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.parquet(staging)
+    new_parts.write.mode("overwrite").parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*new_parts.columns).write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
+        _write_partitions(spark.read.parquet(staging), table, partition_cols)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -147,8 +155,8 @@ def apply_deliveries(
     cols = inc.columns
     staging = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
     if not _table_exists(spark, table):
-        current_versions(inc, key, version).write.mode("overwrite").partitionBy(*part_cols).parquet(staging)
-        spark.read.parquet(staging).select(*cols).write.mode("overwrite").partitionBy(*part_cols).parquet(table)
+        current_versions(inc, key, version).write.mode("overwrite").parquet(staging)
+        _write_partitions(spark.read.parquet(staging), table, part_cols)
         return staging
     stored = spark.read.parquet(table).select(*cols)
     stored_touched = stored.where(in_partitions(inc, part_cols))

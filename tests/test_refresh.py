@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spark_pnl.operators import refresh
+from spark_pnl.operators.common import tasks_for
 from spark_pnl.plans import refresh_jobs
 from spark_pnl.sources.tables import gl_postings
 from tests.duckdb_compare import assert_same, duck, spark_rows
@@ -142,3 +143,12 @@ def test_stored_partitions_are_found_by_their_values(spark, sf001):
     assert keys(stored) == keys(some) and any(year is None for year, _ in keys(some))
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_rows_of_one_task_are_written_by_several(spark, sf001):
+    gl = refresh.normalize_deliveries(gl_postings(spark, sf001)).where("month_end_date = '2024-06-30'").coalesce(1)
+    root = tempfile.mkdtemp(prefix="refresh-tasks-")
+    one_folder = {"year": F.year("month_end_date"), "source_bucket": F.lit(0)}
+    refresh.apply_deliveries(gl, os.path.join(root, "t"), refresh.PERIOD_KEY, one_folder, os.path.join(root, "s"))
+    assert len(_partition_files(os.path.join(root, "t"))["year=2024/source_bucket=0"]) > 1
+    assert tasks_for(spark.range(100), rows_a_task=10) == 11
